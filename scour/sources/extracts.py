@@ -26,8 +26,10 @@ from ..session import ship_library
 _FIELD = '"(?:[^"]++|"")*+"?[^,\\r\\n]*+|[^,\\r\\n]*+'
 # One record: fields separated by commas, ended by a line break or the end of the text.
 RECORD_PATTERN = f"((?:{_FIELD})(?:,(?:{_FIELD}))*+)(?:\\r\\n|\\n|\\r|\\z)"
-# Fields of one record, found left to right.
-FIELD_PATTERN = f"(?:^|,)({_FIELD})"
+# Fields of one record, found left to right in the record with a comma put in
+# front, so that every match is non-empty (an empty match would make the
+# matcher skip the next character).
+FIELD_PATTERN = f",({_FIELD})"
 _UNQUOTE = '^"((?:[^"]++|"")*+)"?(.*)$'
 BOM = "﻿"
 
@@ -42,7 +44,7 @@ def _records(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """Field values of one record, quoting removed, empty unquoted fields as NULL."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.concat(F.regexp_extract(f, _UNQUOTE, 1), F.regexp_extract(f, _UNQUOTE, 2))
@@ -66,7 +68,7 @@ def parse_extracts(files: DataFrame, id_col: str = "file_id", content_col: str =
     recs = files.select(F.col(id_col), _records(F.col(content_col)).alias("__recs"))
     body = recs.select(
         id_col,
-        split_fields(F.element_at("__recs", 1)).alias("header"),
+        split_fields(F.try_element_at("__recs", F.lit(1))).alias("header"),
         F.filter(F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0))), lambda r: r != "").alias("__body"),
     ).where(F.col("header").isNotNull())
     rows = body.select(id_col, "header", F.posexplode("__body").alias("__pos", "raw_text"))
@@ -85,7 +87,7 @@ def file_summaries(files: DataFrame, id_col: str = "file_id", content_col: str =
     tail = F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0)))
     return recs.select(
         id_col,
-        split_fields(F.element_at("__recs", 1)).alias("header"),
+        split_fields(F.try_element_at("__recs", F.lit(1))).alias("header"),
         F.size(F.filter(tail, lambda r: r != "")).cast("long").alias("records"),
         F.size(F.filter(tail, lambda r: r == "")).cast("long").alias("blank_lines"),
     )
@@ -94,7 +96,7 @@ def file_summaries(files: DataFrame, id_col: str = "file_id", content_col: str =
 def headers(files: DataFrame, id_col: str = "file_id", content_col: str = "content") -> DataFrame:
     """(id, position, raw_name) for each header name of each file."""
     recs = files.select(F.col(id_col), _records(F.col(content_col)).alias("__recs"))
-    return recs.select(id_col, F.posexplode(split_fields(F.element_at("__recs", 1))).alias("__pos", "raw_name")).select(
+    return recs.select(id_col, F.posexplode(split_fields(F.try_element_at("__recs", F.lit(1)))).alias("__pos", "raw_name")).select(
         id_col, (F.col("__pos") + 1).cast("int").alias("position"), F.coalesce("raw_name", F.lit("")).alias("raw_name")
     )
 
@@ -102,8 +104,7 @@ def headers(files: DataFrame, id_col: str = "file_id", content_col: str = "conte
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of ``folder`` as one row: (file_name, content).  A missing folder is an error."""
     return (
-        spark.read.option("wholetext", True)
-        .text(folder)
+        spark.read.text(folder, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     )
 

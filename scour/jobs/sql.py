@@ -1,10 +1,226 @@
 """Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state exactly.
 
-Each constant computes the same rows as the job named beside it, over the
-tables registered as views under their own names.  Tests compare the jobs
-with these queries.
+Each constant computes the same rows as the job of the same purpose, over
+the tables registered as views under their own names (``permits``,
+``cleaning_rules``, ``status_updates``).  Tests compare the Spark jobs with
+these queries; they are not used by the jobs themselves.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+# The raw permit table's columns and types, in table order.
+PERMIT_COLUMNS = [
+    ("permit_number", "string"), ("permit_type", "int"), ("permit_type_definition", "string"),
+    ("permit_creation_date", "string"), ("block", "string"), ("lot", "string"), ("street_number", "int"),
+    ("street_number_suffix", "string"), ("street_name", "string"), ("street_suffix", "string"), ("unit", "int"),
+    ("unit_suffix", "string"), ("description", "string"), ("current_status", "string"),
+    ("current_status_date", "string"), ("filed_date", "string"), ("issued_date", "string"),
+    ("completed_date", "string"), ("first_construction_document_date", "string"),
+    ("structural_notification", "string"), ("number_of_existing_stories", "double"),
+    ("number_of_proposed_stories", "double"), ("voluntary_soft_story_retrofit", "string"),
+    ("fire_only_permit", "string"), ("permit_expiration_date", "string"), ("estimated_cost", "double"),
+    ("revised_cost", "double"), ("existing_use", "string"), ("existing_units", "int"), ("proposed_use", "string"),
+    ("proposed_units", "int"), ("plansets", "int"), ("tidf_compliance", "string"),
+    ("existing_construction_type", "int"), ("existing_construction_type_description", "string"),
+    ("proposed_construction_type", "int"), ("proposed_construction_type_description", "string"),
+    ("site_permit", "string"), ("supervisor_district", "int"), ("neighborhoods_analysis_boundaries", "string"),
+    ("zipcode", "int"), ("location", "string"), ("record_id", "bigint"), ("approved_date", "string"),
+    ("application_submission_method", "string"), ("point_source", "string"), ("existing_occupancy", "string"),
+    ("proposed_occupancy", "string"),
+]
+
+# Columns the shipped rule set drops, fills with constants and fills by mode.
+SHIPPED_DROPS = [
+    "street_number_suffix", "unit_suffix", "site_permit", "unit", "first_construction_document_date",
+    "structural_notification", "voluntary_soft_story_retrofit", "fire_only_permit", "tidf_compliance",
+]
+SHIPPED_CONSTANTS = [
+    ("completed_date", "Ongoing"), ("application_submission_method", "Unknown"),
+    ("neighborhoods_analysis_boundaries", "Unknown"), ("location", "Unknown"), ("point_source", "Unknown"),
+]
+SHIPPED_MODE_COLUMNS = [
+    "permit_type_definition", "street_suffix", "existing_construction_type_description",
+    "proposed_construction_type_description", "supervisor_district", "zipcode", "existing_use", "proposed_use",
+    "existing_occupancy", "proposed_occupancy", "number_of_existing_stories", "number_of_proposed_stories",
+]
+
+
+def _text(col: str) -> str:
+    return f"CAST({col} AS VARCHAR)"
+
+
+DISTINCT_PERMIT_ROWS = "SELECT DISTINCT * FROM permits"
+
+PERMIT_DUPLICATE_COUNTS = """
+SELECT CAST((SELECT count(*) FROM permits) - count(*) AS BIGINT) AS duplicates_removed,
+       CAST(count(*) AS BIGINT) AS unique_rows_kept
+FROM (SELECT DISTINCT * FROM permits)
+"""
+
+REPEATED_PERMIT_ROWS = "SELECT *, CAST(count(*) AS BIGINT) AS copies FROM permits GROUP BY ALL HAVING count(*) >= 2"
+
+PERMITS_WITH_RECORD_ID = "SELECT * FROM permits WHERE record_id IS NOT NULL"
+
+PERMITS_WITHOUT_SHIPPED_DROPS = f"SELECT * EXCLUDE ({', '.join(SHIPPED_DROPS)}) FROM permits"
+
+PERMITS_COLUMNS_SORTED = f"SELECT {', '.join(sorted(c for c, _ in PERMIT_COLUMNS))} FROM permits"
+
+PERMITS_WITH_SHIPPED_CONSTANTS = (
+    "SELECT * REPLACE ("
+    + ", ".join(f"coalesce({c}, '{v}') AS {c}" for c, v in SHIPPED_CONSTANTS)
+    + ") FROM permits"
+)
+
+PERMIT_MISSING_VALUES = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + ") AS BIGINT) AS missing FROM permits"
+    for i, (c, t) in enumerate(PERMIT_COLUMNS)
+)
+
+MODE_COLUMN_VALUE_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {_text(c)} AS value, CAST(count(*) AS BIGINT) AS occurrences FROM permits GROUP BY {c}"
+    for c in SHIPPED_MODE_COLUMNS
+)
+
+MODE_COLUMN_TOP_VALUES = f"""
+WITH counts AS ({MODE_COLUMN_VALUE_COUNTS}),
+levels AS (
+  SELECT column_name, occurrences, rank() OVER (PARTITION BY column_name ORDER BY occurrences DESC) AS rank
+  FROM (SELECT DISTINCT column_name, occurrences FROM counts WHERE value IS NOT NULL)
+)
+SELECT c.column_name, c.value, c.occurrences, CAST(l.rank AS INTEGER) AS rank
+FROM counts c JOIN levels l USING (column_name, occurrences)
+WHERE c.value IS NOT NULL AND l.rank <= 3
+"""
+
+RULE_COLUMNS_MISSING_FROM_PERMITS = """
+SELECT DISTINCT rule_set, column_name FROM cleaning_rules
+WHERE column_name NOT IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'permits')
+"""
+
+RECORDS_WITH_CONFLICTING_VERSIONS = """
+WITH rows AS (SELECT *, count(*) AS n FROM permits WHERE record_id IS NOT NULL GROUP BY ALL)
+SELECT record_id, CAST(count(*) AS BIGINT) AS distinct_versions, CAST(sum(n) AS BIGINT) AS total_rows,
+       list_sort(list_distinct(list(current_status) FILTER (WHERE current_status IS NOT NULL))) AS statuses
+FROM rows GROUP BY record_id HAVING count(*) >= 2
+"""
+
+BUSIEST_PARCELS = """
+WITH parcels AS (
+  SELECT block, lot,
+         CAST(count(DISTINCT regexp_replace(permit_number, '^\\s+|\\s+$', '', 'g')) AS BIGINT) AS permits,
+         CAST(count(DISTINCT record_id) AS BIGINT) AS records
+  FROM permits GROUP BY block, lot
+), ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY permits DESC) AS INTEGER) AS rank FROM parcels
+)
+SELECT block, lot, permits, records, rank FROM ranked WHERE rank <= 20
+"""
+
+DISTINCT_UPDATES = "SELECT * FROM status_updates QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1"
+
+ORPHAN_UPDATES = f"""
+WITH u AS ({DISTINCT_UPDATES})
+SELECT update_id, record_id, permit_number,
+       CASE WHEN record_id IS NULL THEN 'no_record_id' ELSE 'unknown_record' END AS reason
+FROM u
+WHERE record_id IS NULL OR record_id NOT IN (SELECT record_id FROM permits WHERE record_id IS NOT NULL)
+"""
+
+STATUS_HISTORY = f"""
+WITH u AS ({DISTINCT_UPDATES})
+SELECT record_id,
+       CAST(row_number() OVER w AS INTEGER) AS seq,
+       update_id,
+       lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status,
+       event_time,
+       (epoch_us(lead(event_time) OVER w) - epoch_us(event_time)) / 3600000000.0 AS hours_in_status
+FROM u WHERE record_id IS NOT NULL
+WINDOW w AS (PARTITION BY record_id ORDER BY event_time, update_id)
+"""
+
+UPDATES_BEHIND_DAY_WATERMARK = f"""
+WITH u AS ({DISTINCT_UPDATES}),
+per AS (SELECT received_at, max(event_time) AS m FROM u GROUP BY received_at),
+prior AS (SELECT received_at, max(m) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM per)
+SELECT u.update_id, u.record_id, u.event_time, u.received_at,
+       CAST(floor((epoch_us(p.prior_max) - epoch_us(u.event_time)) / 1000000) AS BIGINT) AS behind_seconds
+FROM u JOIN prior p USING (received_at)
+WHERE p.prior_max IS NOT NULL AND epoch_us(p.prior_max) - epoch_us(u.event_time) > 86400000000
+"""
+
+LATE_UPDATES_PER_EVENT_DAY = f"""
+WITH u AS ({DISTINCT_UPDATES})
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_day,
+       CAST(count(*) AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 86400000000) AS BIGINT) AS late_updates,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM u GROUP BY 1
+"""
+
+DAILY_STATUS_COUNTS = f"""
+WITH u AS ({DISTINCT_UPDATES})
+SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 86400000000) AS BIGINT) * 86400000000) AS window_start,
+       lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status,
+       CAST(count(*) AS BIGINT) AS updates
+FROM u GROUP BY ALL
+"""
+
+LATEST_STATUS_PER_RECORD = f"""
+WITH u AS ({DISTINCT_UPDATES} ), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY event_time DESC, update_id DESC) AS r,
+         count(*) OVER (PARTITION BY record_id) AS seen
+  FROM u WHERE record_id IS NOT NULL
+)
+SELECT record_id, update_id, event_time, lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status,
+       CAST(seen AS BIGINT) AS updates_seen
+FROM ranked WHERE r = 1
+"""
+
+NULL_DROPS_OF_SHIPPED_CLEANING = """
+SELECT 'record_id' AS column_name, CAST(count(*) AS BIGINT) AS rows_dropped
+FROM (SELECT DISTINCT * FROM permits) WHERE record_id IS NULL HAVING count(*) > 0
+"""
+
+SHIPPED_CLEANING_RECONCILIATION = """
+WITH d AS (SELECT DISTINCT * FROM permits)
+SELECT CAST((SELECT count(*) FROM permits) AS BIGINT) AS initial_rows,
+       CAST((SELECT count(*) FROM permits) - (SELECT count(*) FROM d) AS BIGINT) AS duplicates_removed,
+       CAST((SELECT count(*) FROM d WHERE record_id IS NULL) AS BIGINT) AS rows_dropped_for_nulls,
+       CAST((SELECT count(*) FROM d WHERE record_id IS NOT NULL) AS BIGINT) AS final_rows,
+       true AS balanced
+"""
+
+PERMITS_CSV_ROUND_TRIP = (
+    "SELECT * REPLACE ("
+    + ", ".join(f"nullif({c}, '') AS {c}" for c, t in PERMIT_COLUMNS if t == "string")
+    + ") FROM permits"
+)
+
+# Query name -> reference SQL.
+ORACLES: dict[str, str] = {
+    "dedupe_rows": DISTINCT_PERMIT_ROWS,
+    "audit_duplicates": PERMIT_DUPLICATE_COUNTS,
+    "duplicate_row_groups": REPEATED_PERMIT_ROWS,
+    "drop_null_rows": PERMITS_WITH_RECORD_ID,
+    "drop_columns": PERMITS_WITHOUT_SHIPPED_DROPS,
+    "sort_columns": PERMITS_COLUMNS_SORTED,
+    "impute_constant": PERMITS_WITH_SHIPPED_CONSTANTS,
+    "null_profile": PERMIT_MISSING_VALUES,
+    "value_frequencies": MODE_COLUMN_VALUE_COUNTS,
+    "top_values_per_column": MODE_COLUMN_TOP_VALUES,
+    "require_columns": RULE_COLUMNS_MISSING_FROM_PERMITS,
+    "conflicting_record_versions": RECORDS_WITH_CONFLICTING_VERSIONS,
+    "top_parcels_by_permits": BUSIEST_PARCELS,
+    "orphan_status_updates": ORPHAN_UPDATES,
+    "status_timeline": STATUS_HISTORY,
+    "late_arrivals_past_watermark": UPDATES_BEHIND_DAY_WATERMARK,
+    "stream_dedupe_updates": DISTINCT_UPDATES,
+    "stream_late_updates": LATE_UPDATES_PER_EVENT_DAY,
+    "stream_status_counts_daily": DAILY_STATUS_COUNTS,
+    "stream_latest_status": LATEST_STATUS_PER_RECORD,
+    "audit_null_drops": NULL_DROPS_OF_SHIPPED_CLEANING,
+    "audit_reconciliation": SHIPPED_CLEANING_RECONCILIATION,
+    "csv_sink": PERMITS_CSV_ROUND_TRIP,
+}

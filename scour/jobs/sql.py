@@ -192,6 +192,18 @@ SELECT CAST((SELECT count(*) FROM permits) AS BIGINT) AS initial_rows,
        true AS balanced
 """
 
+_NORMALIZED = ", ".join(
+    f"lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) AS {c}" if t == "string" else c for c, t in PERMIT_COLUMNS
+)
+_ALL = ", ".join(c for c, _ in PERMIT_COLUMNS)
+
+ROWS_EQUAL_AFTER_CASE_AND_EDGE_SPACE_FOLDING = f"""
+WITH raw AS (SELECT *, count(*) AS n FROM permits GROUP BY ALL),
+folded AS (SELECT {_NORMALIZED}, n FROM raw)
+SELECT record_id, permit_number, CAST(count(*) AS BIGINT) AS raw_variants, CAST(sum(n) AS BIGINT) AS rows
+FROM folded GROUP BY {_ALL} HAVING count(*) >= 2
+"""
+
 PERMITS_CSV_ROUND_TRIP = (
     "SELECT * REPLACE ("
     + ", ".join(f"nullif({c}, '') AS {c}" for c, t in PERMIT_COLUMNS if t == "string")
@@ -223,4 +235,5 @@ ORACLES: dict[str, str] = {
     "audit_null_drops": NULL_DROPS_OF_SHIPPED_CLEANING,
     "audit_reconciliation": SHIPPED_CLEANING_RECONCILIATION,
     "csv_sink": PERMITS_CSV_ROUND_TRIP,
+    "normalized_duplicates": ROWS_EQUAL_AFTER_CASE_AND_EDGE_SPACE_FOLDING,
 }

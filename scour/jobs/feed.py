@@ -117,5 +117,5 @@ def merge_status(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_status_into_permits(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = latest_record_versions(permits(spark, data_dir))
+    target = latest_record_versions(permits(spark, data_dir), columns=["current_status"])
     return merge_status(target, status_updates(spark, data_dir))

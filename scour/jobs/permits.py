@@ -343,13 +343,13 @@ def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- analytics over one version per record ----------------------------------------------------------
 
 
-def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record: the version with the latest status date."""
-    return latest_record_versions(permits(spark, data_dir))
+def latest_versions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per record: the version with the latest status date (optionally only some columns)."""
+    return latest_record_versions(permits(spark, data_dir), columns=columns)
 
 
 def permits_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(spark, data_dir)
+    latest = latest_versions(spark, data_dir, ["filed_date", "permit_type"])
     filed = parse_date(F.col("filed_date"))
     return (
         latest.select(F.trunc(filed, "month").alias("filed_month"), "permit_type")
@@ -361,7 +361,7 @@ def permits_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_days_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from filing to issue per permit type: exact median and 90th percentile, and the mean."""
-    latest = latest_versions(spark, data_dir)
+    latest = latest_versions(spark, data_dir, ["filed_date", "issued_date", "permit_type"])
     days = latest.select(
         "permit_type", F.datediff(parse_date(F.col("issued_date")), parse_date(F.col("filed_date"))).alias("days")
     ).where(F.col("days") >= 0)
@@ -377,7 +377,7 @@ def processing_days_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(spark, data_dir)
+    latest = latest_versions(spark, data_dir, ["neighborhoods_analysis_boundaries", "estimated_cost", "revised_cost"])
     hood = strip_ws(F.col("neighborhoods_analysis_boundaries"))
     return (
         latest.select(
@@ -396,7 +396,7 @@ def cost_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cost_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(spark, data_dir).where(F.col("estimated_cost").isNotNull())
+    latest = latest_versions(spark, data_dir, ["permit_type", "estimated_cost"]).where(F.col("estimated_cost").isNotNull())
     q = approx_quantiles(latest, "estimated_cost", [0.25, 0.5, 0.75, 0.95], groups=["permit_type"])
     counts = latest.groupBy("permit_type").agg(F.count(F.lit(1)).alias("records"))
     return counts.join(q.drop("n"), on="permit_type", how="left").select(
@@ -410,7 +410,7 @@ def approx_cost_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(spark, data_dir)
+    latest = latest_versions(spark, data_dir, ["current_status"])
     counts = latest.groupBy(normalize_label(F.col("current_status")).alias("status")).agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -419,7 +419,7 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def units_added_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(spark, data_dir).where(
+    latest = latest_versions(spark, data_dir, ["supervisor_district", "existing_units", "proposed_units"]).where(
         F.col("existing_units").isNotNull() & F.col("proposed_units").isNotNull()
     )
     return latest.groupBy("supervisor_district").agg(
@@ -432,7 +432,7 @@ def units_added_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose cost is more than 10 median absolute deviations from their type's median."""
-    latest = latest_versions(spark, data_dir).where(F.col("estimated_cost").isNotNull())
+    latest = latest_versions(spark, data_dir, ["permit_type", "estimated_cost"]).where(F.col("estimated_cost").isNotNull())
     base = latest.select("record_id", "permit_type", "estimated_cost")
     med = exact_quantiles(base, "estimated_cost", [0.5], groups=["permit_type"]).select(
         "permit_type", F.col("q0").alias("type_median")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -50,7 +52,9 @@ def exact_quantiles(
     """
     groups = groups or []
     v = _numeric_value(df, value)
-    base = df.select(*groups, v.alias("__v")).where(F.col("__v").isNotNull())
+    # The input is read by the sketch and by the bracketing join; materialize the
+    # narrow projection once so an expensive input is not computed twice.
+    base = checkpoint(df.select(*groups, v.alias("__v")).where(F.col("__v").isNotNull()))
     delta = 3.0 / accuracy
     probes = []
     for q in qs:

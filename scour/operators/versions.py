@@ -30,8 +30,21 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return best.select(*[F.col("__best.row").getField(c).alias(c) for c in cols])
 
 
-def latest_record_versions(permits: DataFrame, key: str = "record_id", status_date: str = "current_status_date") -> DataFrame:
-    """One row per record: the version whose status date (read as a date) is latest."""
+def latest_record_versions(
+    permits: DataFrame,
+    key: str = "record_id",
+    status_date: str = "current_status_date",
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """One row per record: the version whose status date (read as a date) is latest.
+
+    ``columns`` limits the output (and everything read and shuffled) to the
+    key, the status date and those columns; ties are then broken on them,
+    which still returns one whole version of the narrower row.
+    """
+    if columns is not None:
+        keep = [key, status_date, *[c for c in columns if c not in (key, status_date)]]
+        permits = permits.select(*keep)
     return latest_per_key(permits, key, [parse_date(F.col(status_date))])
 
 

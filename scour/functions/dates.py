@@ -102,6 +102,26 @@ def compile_layout(fmt: str) -> tuple[str, dict[str, int]]:
     return "".join(out), runs
 
 
+def _calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of integer parts, or NULL when they name no calendar day (30 February, year 0).
+
+    The check is arithmetic, so ``make_date`` only ever sees valid parts and
+    no parse exception is raised and caught per value.
+    """
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    days_in_month = (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    valid = (year >= 1) & (year <= 9999) & month.between(1, 12) & (day >= 1) & (day <= days_in_month)
+    return F.when(valid, F.make_date(year, month, day))
+
+
+def _century(yy: Column) -> Column:
+    return F.when(yy <= TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900)
+
+
 def _layout_date(text: Column, fmt: str) -> Column:
     """The date a single layout reads from ``text``, or NULL.
 
@@ -112,14 +132,12 @@ def _layout_date(text: Column, fmt: str) -> Column:
     pattern, runs = compile_layout(fmt)
     parts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
     if "Y" in runs:
-        year = F.try_element_at(parts, F.lit(runs["Y"]))
+        year = F.try_element_at(parts, F.lit(runs["Y"])).cast("int")
     else:
-        yy = F.try_element_at(parts, F.lit(runs["y"])).cast("int")
-        year = F.when(yy <= TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900).cast("string")
-    month = F.try_element_at(parts, F.lit(runs["m"]))
-    day = F.try_element_at(parts, F.lit(runs["d"]))
-    ymd = F.concat(F.lpad(year, 4, "0"), F.lit("-"), month, F.lit("-"), day)
-    return F.when(text.rlike(pattern), F.try_to_date(ymd, "yyyy-M-d"))
+        year = _century(F.try_element_at(parts, F.lit(runs["y"])).cast("int"))
+    month = F.try_element_at(parts, F.lit(runs["m"])).cast("int")
+    day = F.try_element_at(parts, F.lit(runs["d"])).cast("int")
+    return F.when(text.rlike(pattern), _calendar_date(year, month, day))
 
 
 def _first_match(text: Column, fmts: list[str]) -> Column:
@@ -140,7 +158,7 @@ def parse_date(col: Column | str, formats: list[str] | None = None) -> Column:
     less, and then the first is always a real date), so the first matching
     pattern decides.  That keeps the expression to one pattern test per
     layout and one extraction, small enough for whole-stage code generation
-    even with many date columns.  Custom layouts are tried one after the
+    even with many date columns; the calendar check is arithmetic.  Custom layouts are tried one after the
     other with full fallback.
     """
     text = F.col(col) if isinstance(col, str) else col
@@ -163,13 +181,11 @@ def parse_date(col: Column | str, formats: list[str] | None = None) -> Column:
         F.coalesce(idx, F.lit(len(DATE_FORMATS) + 1)),
     )
     parts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
-    raw_year = F.try_element_at(parts, info["y"])
-    yy = raw_year.cast("int")
-    century = F.when(yy <= TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900).cast("string")
-    year = F.when(info["two_digit"], century).otherwise(raw_year)
-    month = F.try_element_at(parts, info["m"])
-    day = F.try_element_at(parts, info["d"])
-    return F.try_to_date(F.concat(F.lpad(year, 4, "0"), F.lit("-"), month, F.lit("-"), day), "yyyy-M-d")
+    raw_year = F.try_element_at(parts, info["y"]).cast("int")
+    year = F.when(info["two_digit"], _century(raw_year)).otherwise(raw_year)
+    month = F.try_element_at(parts, info["m"]).cast("int")
+    day = F.try_element_at(parts, info["d"]).cast("int")
+    return _calendar_date(year, month, day)
 
 
 def date_layout(col: Column | str, formats: list[str] | None = None) -> Column:

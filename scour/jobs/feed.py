@@ -36,16 +36,24 @@ def status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates with no record id, or one that no permit row carries."""
+    """Updates with no record id, or one that no permit row carries (one pass over the feed)."""
     u = status_updates(spark, data_dir)
-    known = permits(spark, data_dir).where(F.col("record_id").isNotNull()).select("record_id").distinct()
-    no_id = u.where(F.col("record_id").isNull()).withColumn("reason", F.lit("no_record_id"))
-    unknown = (
-        u.where(F.col("record_id").isNotNull())
-        .join(known, on="record_id", how="left_anti")
-        .withColumn("reason", F.lit("unknown_record"))
+    known = (
+        permits(spark, data_dir)
+        .where(F.col("record_id").isNotNull())
+        .select("record_id")
+        .distinct()
+        .withColumn("__known", F.lit(True))
+    )
+    reason = (
+        F.when(F.col("record_id").isNull(), F.lit("no_record_id"))
+        .when(F.col("__known").isNull(), F.lit("unknown_record"))
+    )
+    return (
+        u.join(known, on="record_id", how="left")
+        .select("update_id", "record_id", "permit_number", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    return no_id.unionByName(unknown).select("update_id", "record_id", "permit_number", "reason")
 
 
 def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

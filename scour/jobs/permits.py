@@ -23,7 +23,7 @@ from ..operators.stats import approx_quantiles, exact_quantiles
 from ..operators.versions import latest_record_versions
 from ..plans.clean import CleanResult, clean_table
 from ..rules import ACTIONS, RuleSet
-from ..session import scratch_path
+from ..session import checkpoint, scratch_path
 from ..sources.csv import read_csv, report_rows, write_csv, write_report
 from ..sources.tables import read_table
 
@@ -448,7 +448,8 @@ def cost_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_parcels_by_permits(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The parcels with the most distinct permits; ties at the cut all included."""
-    parcels = (
+    # One row per parcel, kept so the cut and the final selection read it once.
+    parcels = checkpoint(
         permits(spark, data_dir)
         .groupBy("block", "lot")
         .agg(

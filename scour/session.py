@@ -45,9 +45,11 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by pandas UDFs), once per application.
 
     Workers unpickle UDFs by module name; clusters that install the package
-    on every node do not need this, and for the rest the package is zipped
-    into the shared checkpoint folder and added with ``addPyFile``.
+    on every node do not need this.  Otherwise the package is zipped in
+    memory, written to the shared checkpoint folder through Hadoop's file
+    system API (so any cluster file system works) and added with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -56,15 +58,21 @@ def ship_library(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    local = target.split("://", 1)[-1] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "scour.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("scour", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
+    target = scratch_path(spark, "pyfiles") + "/scour.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)

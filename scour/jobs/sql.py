@@ -210,6 +210,87 @@ PERMITS_CSV_ROUND_TRIP = (
     + ") FROM permits"
 )
 
+# The accepted date layouts, in priority order (as in scour.functions.dates).
+DATE_LAYOUTS = [
+    "%Y-%m-%d", "%Y/%m/%d", "%Y-%m-%dT%H:%M:%S", "%Y/%m/%dT%H:%M:%S", "%Y/%m/%d %I:%M:%S %p",
+    "%m/%d/%Y", "%m/%d/%y", "%d/%m/%Y", "%d/%m/%y", "%d-%m-%Y", "%d-%m-%y", "%Y.%m.%d", "%Y.%m.%d %H:%M:%S",
+]
+_RE2_PIECES = {
+    "Y": "([0-9]{4})", "y": "([0-9]{2})", "m": "(1[0-2]|0?[1-9])", "d": "(3[01]|[12][0-9]|0?[1-9]| [1-9])",
+    "H": "(?:2[0-3]|[01]?[0-9])", "I": "(?:1[0-2]|0?[1-9])", "M": "(?:[0-5]?[0-9])", "S": "(?:[0-5]?[0-9])",
+    "p": "(?:AM|PM)",
+}
+
+
+def _re2_layout(fmt: str) -> tuple[str, dict[str, int]]:
+    out, groups, i = [], {}, 0
+    while i < len(fmt):
+        if fmt[i] == "%":
+            code = fmt[i + 1]
+            if code in "Yymd":
+                groups[code] = len(groups) + 1
+            out.append(_RE2_PIECES[code])
+            i += 2
+        elif fmt[i] == " ":
+            out.append("\\s+")
+            i += 1
+        else:
+            out.append("\\" + fmt[i] if fmt[i] in "./-:" else fmt[i])
+            i += 1
+    return "(?i)^" + "".join(out) + "$", groups
+
+
+def _layout_read(col: str, fmt: str) -> str:
+    """DuckDB: the date one layout reads from ``col`` (NULL when it does not read all of it)."""
+    pattern, g = _re2_layout(fmt)
+
+    def part(code):
+        return f"CAST(regexp_extract({col}, '{pattern}', {g[code]}) AS INTEGER)"
+
+    if "Y" in g:
+        year = part("Y")
+    else:
+        year = f"(CASE WHEN {part('y')} <= 68 THEN 2000 ELSE 1900 END + {part('y')})"
+    day = f"CAST(trim(regexp_extract({col}, '{pattern}', {g['d']})) AS INTEGER)"
+    text = f"printf('%04d-%02d-%02d', {year}, {part('m')}, {day})"
+    return f"CASE WHEN regexp_full_match({col}, '{pattern}') AND {year} > 0 THEN TRY_CAST({text} AS DATE) END"
+
+
+def date_read(col: str) -> str:
+    """DuckDB: the first layout that reads all of ``col`` wins; otherwise NULL."""
+    return "coalesce(" + ", ".join(_layout_read(col, f) for f in DATE_LAYOUTS) + ")"
+
+
+def date_layout_number(col: str) -> str:
+    """DuckDB: number of the first layout that reads ``col`` (0 if none; NULL for NULL)."""
+    whens = " ".join(f"WHEN ({_layout_read(col, f)}) IS NOT NULL THEN {i + 1}" for i, f in enumerate(DATE_LAYOUTS))
+    return f"CASE WHEN {col} IS NULL THEN NULL {whens} ELSE 0 END"
+
+
+SHIPPED_DATE_COLUMNS = ["permit_creation_date", "current_status_date", "issued_date", "filed_date", "approved_date"]
+
+PERMITS_WITH_DATES_READ = (
+    "SELECT * REPLACE (" + ", ".join(f"{date_read(c)} AS {c}" for c in SHIPPED_DATE_COLUMNS) + ") FROM permits"
+)
+
+DATE_LAYOUT_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({date_layout_number(c)} AS INTEGER) AS layout, CAST(count(*) AS BIGINT) AS values "
+    f"FROM permits WHERE {c} IS NOT NULL GROUP BY 2"
+    for c in SHIPPED_DATE_COLUMNS
+)
+
+UNREADABLE_DATE_TEXTS = "\nUNION ALL\n".join(
+    f"SELECT record_id, '{c}' AS column_name, {c} AS raw_value, CAST(count(*) AS BIGINT) AS occurrences "
+    f"FROM permits WHERE {c} IS NOT NULL AND {date_read(c)} IS NULL GROUP BY record_id, {c}"
+    for c in SHIPPED_DATE_COLUMNS
+)
+
+DATE_READS_OF_DISTINCT_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count({date_read(c)}) AS BIGINT) AS successes, "
+    f"CAST(count({c}) - count({date_read(c)}) AS BIGINT) AS errors FROM (SELECT DISTINCT * FROM permits)"
+    for c in SHIPPED_DATE_COLUMNS
+)
+
 # Query name -> reference SQL.
 ORACLES: dict[str, str] = {
     "dedupe_rows": DISTINCT_PERMIT_ROWS,
@@ -236,4 +317,8 @@ ORACLES: dict[str, str] = {
     "audit_reconciliation": SHIPPED_CLEANING_RECONCILIATION,
     "csv_sink": PERMITS_CSV_ROUND_TRIP,
     "normalized_duplicates": ROWS_EQUAL_AFTER_CASE_AND_EDGE_SPACE_FOLDING,
+    "parse_dates": PERMITS_WITH_DATES_READ,
+    "date_format_breakdown": DATE_LAYOUT_COUNTS,
+    "date_parse_failures": UNREADABLE_DATE_TEXTS,
+    "audit_dates": DATE_READS_OF_DISTINCT_ROWS,
 }

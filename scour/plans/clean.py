@@ -60,8 +60,6 @@ def resolve_rule_columns(df: DataFrame, rules: RuleSet) -> dict[str, str]:
     included) or by its standardized name.
     """
     unknown = rules.unknown_actions()
-    if unknown:
-        raise RuleError("unknown rule actions: " + ", ".join(unknown))
     _, mapping = standardize_names(df.limit(0))
     std_names = set(mapping.values())
     resolved, missing = {}, []
@@ -73,7 +71,12 @@ def resolve_rule_columns(df: DataFrame, rules: RuleSet) -> dict[str, str]:
         else:
             missing.append(c)
     if missing:
-        raise MissingColumnsError(missing)
+        err = MissingColumnsError(missing)
+        if unknown:
+            err.args = (f"{err.args[0]}; unknown rule actions: {', '.join(unknown)}",)
+        raise err
+    if unknown:
+        raise RuleError("unknown rule actions: " + ", ".join(unknown))
     return resolved
 
 

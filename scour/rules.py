@@ -97,7 +97,7 @@ class RuleSet:
     def from_yaml(cls, path: str) -> "RuleSet":
         try:
             import yaml
-        except ImportError as exc:  # pragma: no cover - depends on the environment
+        except ImportError as exc:
             raise RuleError("reading YAML rule files needs PyYAML") from exc
         try:
             with open(path, encoding="utf-8") as fh:

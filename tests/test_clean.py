@@ -22,6 +22,7 @@ VALID_CONFIG = {
     },
 }
 
+# Small made-up rows for the test: one exact repeat, one bad date, NULLs in each fill column.
 SAMPLE_SCHEMA = (
     "`Record ID` string, col_to_drop string, another_col string, date_col string, critical_col string, "
     "category_col string, numeric_col double, categorical_col string, `Weird Column Name!!!` string"

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,9 +164,13 @@ def parse_date(col: Column | str, formats: list[str] | None = None) -> Column:
     text = F.col(col) if isinstance(col, str) else col
     if formats is not None:
         return F.coalesce(*[_layout_date(text, f) for f in formats])
+    return _date_from_parts(_layout_info(text), _digit_runs(text))
+
+
+def _layout_info(text: Column) -> Column:
+    """Where year, month and day sit among the digit runs, for the layout that matches ``text``."""
     idx = _first_match(text, DATE_FORMATS)
-    # Where each date part sits among the digit runs, per layout.
-    info = F.element_at(
+    return F.element_at(
         F.array(
             *[
                 F.struct(
@@ -180,7 +184,13 @@ def parse_date(col: Column | str, formats: list[str] | None = None) -> Column:
         ),
         F.coalesce(idx, F.lit(len(DATE_FORMATS) + 1)),
     )
-    parts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+
+def _digit_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+
+def _date_from_parts(info: Column, parts: Column) -> Column:
     raw_year = F.try_element_at(parts, info["y"]).cast("int")
     year = F.when(info["two_digit"], _century(raw_year)).otherwise(raw_year)
     month = F.try_element_at(parts, info["m"]).cast("int")
@@ -188,6 +198,35 @@ def parse_date(col: Column | str, formats: list[str] | None = None) -> Column:
     return _calendar_date(year, month, day)
 
 
+def read_dates(df: DataFrame, columns: list[str], keep_raw_flags: str | None = None) -> DataFrame:
+    """``df`` with each of ``columns`` (text) replaced by its date, in two projections.
+
+    The first projection finds each value's layout and digit runs once; the
+    second turns them into dates.  Catalyst keeps the two apart because the
+    first results are used several times, so the pattern tests run once per
+    value.  With ``keep_raw_flags`` set to a prefix, a boolean column
+    ``<prefix><i>`` records whether the i-th column was non-NULL before.
+    """
+    cols = [c for c in columns if c in df.columns]
+    if not cols:
+        return df
+    staged = df.select(
+        "*",
+        *[_layout_info(F.col(f"`{c}`")).alias(f"__dinfo{i}") for i, c in enumerate(cols)],
+        *[_digit_runs(F.col(f"`{c}`")).alias(f"__druns{i}") for i, c in enumerate(cols)],
+    )
+    pos = {c: i for i, c in enumerate(cols)}
+    out = []
+    for c in df.columns:
+        if c in pos:
+            out.append(_date_from_parts(F.col(f"__dinfo{pos[c]}"), F.col(f"__druns{pos[c]}")).alias(c))
+        else:
+            out.append(F.col(f"`{c}`"))
+    if keep_raw_flags is not None:
+        out += [F.col(f"`{c}`").isNotNull().alias(f"{keep_raw_flags}{i}") for i, c in enumerate(cols)]
+    return staged.select(*out)
+
+
 def date_layout(col: Column | str, formats: list[str] | None = None) -> Column:
     """1-based number of the layout that reads the value, 0 if none, NULL for NULL."""
     text = F.col(col) if isinstance(col, str) else col

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import date_layout, parse_date
+from ..functions.dates import date_layout, parse_date, read_dates
 from ..functions.text import normalize_label, strip_ws
 from ..operators import dedupe, profile
 from ..operators.columns import drop_columns, drop_null_rows, sort_columns
@@ -155,9 +155,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped 'parse_date' columns read as dates; everything else unchanged."""
-    table = permits(spark, data_dir)
-    cols = set(rule_set(spark, data_dir).columns("parse_date"))
-    return table.select(*[parse_date(F.col(c)).alias(c) if c in cols else F.col(c) for c in table.columns])
+    return read_dates(permits(spark, data_dir), rule_set(spark, data_dir).columns("parse_date"))
 
 
 def drop_rule_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import to_date_column
+from ..functions.dates import read_dates, to_date_column
 from ..operators.columns import MissingColumnsError, first_null_column, sort_columns, standardize_names
 from ..operators.nulls import apply_fills, plan_fills
 from ..rules import RuleError, RuleSet
@@ -120,14 +120,11 @@ def clean_table(
     types = {f.name: f.dataType for f in renamed.schema.fields}
     date_cols = [c for c in std_rules.columns("parse_date") if c in keep]
     required = [c for c in std_rules.columns("require") if c in keep]
-    cols = []
-    for c in keep:
-        if c in date_cols:
-            cols.append(to_date_column(F.col(c), types[c]).alias(c))
-        else:
-            cols.append(F.col(c))
     flags = [F.col(c).isNotNull().alias(f"{RAW_SET}{i}") for i, c in enumerate(date_cols)]
-    staged = distinct.select(*cols, *flags, COPIES)
+    text_dates = [c for c in date_cols if isinstance(types[c], T.StringType)]
+    other = {c: to_date_column(F.col(c), types[c]).alias(c) for c in date_cols if c not in text_dates}
+    narrowed = distinct.select(*[other.get(c, F.col(c)) for c in keep], *flags, COPIES)
+    staged = read_dates(narrowed, text_dates)
     prepared = staged.withColumn(REASON, first_null_column(required)).persist(storage_level)
 
     # Stage 2: measure.

@@ -17,15 +17,6 @@ from pyspark.sql import functions as F
 
 ACTIONS = ("drop_column", "parse_date", "require", "fill_constant", "fill_median", "fill_mode")
 
-# Keys of the nested configuration mapping and the actions they stand for.
-_CONFIG_KEYS = {
-    "cols_to_drop": "drop_column",
-    "date_cols": "parse_date",
-    "drop_rows_if_null": "require",
-    "impute_with_category": "fill_constant",
-    "impute_with_median": "fill_median",
-    "impute_with_mode": "fill_mode",
-}
 _NULL_KEYS = ("drop_rows_if_null", "impute_with_category", "impute_with_median", "impute_with_mode")
 
 

@@ -50,7 +50,10 @@ def exact_quantiles(
 
     NULL and NaN are ignored.  Output columns: groups, ``n``, ``q0``, ``q1``, ...
     """
-    groups = groups or []
+    if not groups:
+        # The whole table is one group: give it a constant key and drop it afterwards.
+        keyed = df.withColumn("__all", F.lit(0))
+        return exact_quantiles(keyed, value, qs, ["__all"], accuracy).drop("__all")
     v = _numeric_value(df, value)
     # The input is read by the sketch and by the bracketing join; materialize the
     # narrow projection once so an expensive input is not computed twice.
@@ -77,11 +80,7 @@ def exact_quantiles(
             )
         ).alias("b"),
     ).select(*groups, "n", "b.*")
-    if groups:
-        joined = base.join(brackets, on=groups, how="inner")
-    else:
-        # One bracket row per quantile: a proven-small side, broadcast on a constant key.
-        joined = base.withColumn("__g", F.lit(1)).join(F.broadcast(brackets.withColumn("__g", F.lit(1))), "__g")
+    joined = base.join(brackets, on=groups, how="inner")
     below = joined.groupBy(*groups, "qi").agg(F.count_if(F.col("__v") < F.col("lo")).alias("below"))
     inside = (
         joined.where((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi")))
@@ -101,14 +100,7 @@ def exact_quantiles(
     pivot = ranked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(f"q{i}") for i in range(len(qs))]
     )
-    if groups:
-        return result.join(pivot, on=groups, how="left")
-    return _global_join(result, pivot)
-
-
-def _global_join(result: DataFrame, pivot: DataFrame) -> DataFrame:
-    # Both sides hold exactly one row; a join on a constant key keeps the plan explicit.
-    return result.withColumn("__g", F.lit(1)).join(pivot.withColumn("__g", F.lit(1)), "__g", "left").drop("__g")
+    return result.join(pivot, on=groups, how="left")
 
 
 def value_pairs(df: DataFrame, columns: list[str], text_of=None) -> DataFrame:

@@ -341,14 +341,16 @@ def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- analytics over one version per record ----------------------------------------------------------
 
 
-def latest_versions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def latest_versions(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, read_as_dates: list[str] | None = None
+) -> DataFrame:
     """One row per record: the version with the latest status date (optionally only some columns)."""
-    return latest_record_versions(permits(spark, data_dir), columns=columns)
+    return latest_record_versions(permits(spark, data_dir), columns=columns, read_as_dates=read_as_dates)
 
 
 def permits_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_versions(spark, data_dir, ["filed_date", "permit_type"])
-    filed = parse_date(F.col("filed_date"))
+    latest = latest_versions(spark, data_dir, ["filed_date", "permit_type"], read_as_dates=["filed_date"])
+    filed = F.col("filed_date")
     return (
         latest.select(F.trunc(filed, "month").alias("filed_month"), "permit_type")
         .where(F.col("filed_month").isNotNull())
@@ -359,10 +361,10 @@ def permits_by_month_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_days_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from filing to issue per permit type: exact median and 90th percentile, and the mean."""
-    latest = latest_versions(spark, data_dir, ["filed_date", "issued_date", "permit_type"])
-    days = latest.select(
-        "permit_type", F.datediff(parse_date(F.col("issued_date")), parse_date(F.col("filed_date"))).alias("days")
-    ).where(F.col("days") >= 0)
+    latest = latest_versions(
+        spark, data_dir, ["filed_date", "issued_date", "permit_type"], read_as_dates=["filed_date", "issued_date"]
+    )
+    days = latest.select("permit_type", F.datediff("issued_date", "filed_date").alias("days")).where(F.col("days") >= 0)
     q = exact_quantiles(days, "days", [0.5, 0.9], groups=["permit_type"])
     mean = days.groupBy("permit_type").agg(F.avg("days").alias("mean_days"))
     return q.join(mean, on="permit_type", how="left").select(

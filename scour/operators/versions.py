@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_date
+from ..functions.dates import parse_date, read_dates
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
@@ -35,17 +35,24 @@ def latest_record_versions(
     key: str = "record_id",
     status_date: str = "current_status_date",
     columns: list[str] | None = None,
+    read_as_dates: list[str] | None = None,
 ) -> DataFrame:
     """One row per record: the version whose status date (read as a date) is latest.
 
     ``columns`` limits the output (and everything read and shuffled) to the
     key, the status date and those columns; ties are then broken on them,
     which still returns one whole version of the narrower row.
+    ``read_as_dates`` names text columns to return already read as dates; they
+    are read before the shuffle, so dates rather than text travel.
     """
     if columns is not None:
         keep = [key, status_date, *[c for c in columns if c not in (key, status_date)]]
         permits = permits.select(*keep)
-    return latest_per_key(permits, key, [parse_date(F.col(status_date))])
+    order = [parse_date(F.col(status_date))]
+    if read_as_dates:
+        permits = read_dates(permits.withColumn("__order", order[0]), list(read_as_dates))
+        return latest_per_key(permits, key, [F.col("__order")]).drop("__order")
+    return latest_per_key(permits, key, order)
 
 
 def upsert_latest(target: DataFrame, incoming: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -291,6 +291,22 @@ DATE_READS_OF_DISTINCT_ROWS = "\nUNION ALL\n".join(
     for c in SHIPPED_DATE_COLUMNS
 )
 
+SHIPPED_MEDIAN_COLUMNS = ["estimated_cost", "revised_cost", "existing_units", "proposed_units"]
+
+
+def _exact_median(col: str) -> str:
+    """DuckDB: the value at ascending rank ceil(n/2) of the non-NULL, non-NaN values of ``col``."""
+    keep = f"{col} IS NOT NULL" + (f" AND NOT isnan({col})" if dict(PERMIT_COLUMNS)[col] == "double" else "")
+    return (
+        f"(SELECT v FROM (SELECT {col} AS v, row_number() OVER (ORDER BY {col}) AS r, count(*) OVER () AS n "
+        f"FROM permits WHERE {keep}) WHERE r = CAST(ceil(n / 2.0) AS BIGINT))"
+    )
+
+
+PERMITS_WITH_EXACT_MEDIANS = (
+    "SELECT * REPLACE (" + ", ".join(f"coalesce({c}, {_exact_median(c)}) AS {c}" for c in SHIPPED_MEDIAN_COLUMNS) + ") FROM permits"
+)
+
 # Query name -> reference SQL.
 ORACLES: dict[str, str] = {
     "dedupe_rows": DISTINCT_PERMIT_ROWS,
@@ -321,4 +337,5 @@ ORACLES: dict[str, str] = {
     "date_format_breakdown": DATE_LAYOUT_COUNTS,
     "date_parse_failures": UNREADABLE_DATE_TEXTS,
     "audit_dates": DATE_READS_OF_DISTINCT_ROWS,
+    "impute_median_exact": PERMITS_WITH_EXACT_MEDIANS,
 }

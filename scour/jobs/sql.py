@@ -307,6 +307,35 @@ PERMITS_WITH_EXACT_MEDIANS = (
     "SELECT * REPLACE (" + ", ".join(f"coalesce({c}, {_exact_median(c)}) AS {c}" for c in SHIPPED_MEDIAN_COLUMNS) + ") FROM permits"
 )
 
+def _mode_of(col: str, source: str) -> str:
+    """DuckDB: most frequent value of ``col`` counting NULL; NULL when NULL alone wins; ties to the smallest text."""
+    return (
+        f"(SELECT v FROM (SELECT {col} AS v, count(*) AS n FROM {source} GROUP BY {col}) "
+        f"ORDER BY n DESC, (v IS NULL) ASC, CAST(v AS VARCHAR) ASC LIMIT 1)"
+    )
+
+
+def _median_of(col: str, source: str) -> str:
+    keep = f"{col} IS NOT NULL" + (f" AND NOT isnan({col})" if dict(PERMIT_COLUMNS)[col] == "double" else "")
+    return (
+        f"(SELECT v FROM (SELECT {col} AS v, row_number() OVER (ORDER BY {col}) AS r, count(*) OVER () AS n "
+        f"FROM {source} WHERE {keep}) WHERE r = CAST(ceil(n / 2.0) AS BIGINT))"
+    )
+
+
+_KEPT = [c for c, _ in PERMIT_COLUMNS if c not in SHIPPED_DROPS]
+_FILLS = {c: f"'{v}'" for c, v in SHIPPED_CONSTANTS}
+_FILLS.update({c: _median_of(c, "kept") for c in SHIPPED_MEDIAN_COLUMNS})
+_FILLS.update({c: _mode_of(c, "kept") for c in SHIPPED_MODE_COLUMNS})
+
+# The whole shipped cleaning with exact medians and the smallest value winning mode ties.
+SHIPPED_CLEANING_EXACT = f"""
+WITH dist AS (SELECT DISTINCT * FROM permits),
+parsed AS (SELECT * EXCLUDE ({', '.join(SHIPPED_DROPS)}) REPLACE ({', '.join(f"{date_read(c)} AS {c}" for c in SHIPPED_DATE_COLUMNS)}) FROM dist),
+kept AS (SELECT * FROM parsed WHERE record_id IS NOT NULL)
+SELECT {', '.join((f"coalesce({c}, {_FILLS[c]}) AS {c}" if c in _FILLS else c) for c in sorted(_KEPT))} FROM kept
+"""
+
 # Query name -> reference SQL.
 ORACLES: dict[str, str] = {
     "dedupe_rows": DISTINCT_PERMIT_ROWS,

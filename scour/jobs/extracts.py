@@ -133,7 +133,7 @@ def typed_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unify, type and clean the extracts with the shipped rules; write the table, then its audit."""
     records = typed_extract_records(spark, data_dir).drop("file_id", "record_no", "extracted_at")
-    result = clean_table(records, rule_set(spark, data_dir))
+    result = clean_table(records, rule_set(spark, data_dir), materialize="checkpoint")
     base = scratch_path(spark, "processed")
     result.table.write.mode("overwrite").parquet(f"{base}/data")
     write_report(spark, result.audit, f"{base}/report")

@@ -43,7 +43,8 @@ def rule_set(spark: SparkSession, data_dir: str, name: str = SHIPPED) -> RuleSet
 
 
 def cleaned(spark: SparkSession, data_dir: str, name: str = SHIPPED) -> CleanResult:
-    return clean_table(permits(spark, data_dir), rule_set(spark, data_dir, name))
+    """One cleaning run; its intermediate is checkpointed, since jobs return lazy tables."""
+    return clean_table(permits(spark, data_dir), rule_set(spark, data_dir, name), materialize="checkpoint")
 
 
 # -- the cleaning run and its audit ----------------------------------------------------------

@@ -32,6 +32,7 @@ from ..functions.dates import read_dates, to_date_column
 from ..operators.columns import MissingColumnsError, first_null_column, sort_columns, standardize_names
 from ..operators.nulls import apply_fills, plan_fills
 from ..rules import RuleError, RuleSet
+from ..session import checkpoint
 from .audit import CleaningAudit
 
 COPIES = "__scour_copies"
@@ -100,12 +101,15 @@ def clean_table(
     rules: RuleSet,
     exact_median: bool = False,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    materialize: str = "persist",
 ) -> CleanResult:
     """Apply ``rules`` to ``df``: rename, deduplicate, drop, read dates, drop and fill NULLs.
 
     Returns the cleaned table (columns in code-point order), the audit and the
-    rows removed for NULL required columns.  Call ``release()`` on the result
-    when done with it.
+    rows removed for NULL required columns.  The prepared intermediate is
+    either persisted (``materialize="persist"``; call ``release()`` when done)
+    or written once to the shared checkpoint folder (``"checkpoint"``), which
+    suits callers that hand the lazy table on and cannot release it.
     """
     resolved = resolve_rule_columns(df, rules)
     std_rules = rules.renamed(resolved)
@@ -125,7 +129,13 @@ def clean_table(
     other = {c: to_date_column(F.col(c), types[c]).alias(c) for c in date_cols if c not in text_dates}
     narrowed = distinct.select(*[other.get(c, F.col(c)) for c in keep], *flags, COPIES)
     staged = read_dates(narrowed, text_dates)
-    prepared = staged.withColumn(REASON, first_null_column(required)).persist(storage_level)
+    prepared = staged.withColumn(REASON, first_null_column(required))
+    if materialize == "checkpoint":
+        prepared = checkpoint(prepared)
+    elif materialize == "persist":
+        prepared = prepared.persist(storage_level)
+    else:
+        raise ValueError(f"materialize must be 'persist' or 'checkpoint', not {materialize!r}")
 
     # Stage 2: measure.
     measures = [F.sum(COPIES).alias("initial_rows"), F.count(F.lit(1)).alias("unique_rows")]

@@ -93,10 +93,18 @@ def file_summaries(files: DataFrame, id_col: str = "file_id", content_col: str =
     )
 
 
+def _first_record(content: Column) -> Column:
+    """The header line of a text, found with a match anchored at its start (the rest is not scanned)."""
+    text = F.regexp_replace(content, f"^{BOM}", "")
+    return F.regexp_extract(text, "\\A" + RECORD_PATTERN, 1)
+
+
 def headers(files: DataFrame, id_col: str = "file_id", content_col: str = "content") -> DataFrame:
     """(id, position, raw_name) for each header name of each file."""
-    recs = files.select(F.col(id_col), _records(F.col(content_col)).alias("__recs"))
-    return recs.select(id_col, F.posexplode(split_fields(F.try_element_at("__recs", F.lit(1)))).alias("__pos", "raw_name")).select(
+    body = F.regexp_replace(F.col(content_col), f"^{BOM}", "")
+    # An empty text has no header line at all.
+    first = files.where(F.length(body) > 0).select(F.col(id_col), _first_record(F.col(content_col)).alias("__first"))
+    return first.select(id_col, F.posexplode(split_fields(F.col("__first"))).alias("__pos", "raw_name")).select(
         id_col, (F.col("__pos") + 1).cast("int").alias("position"), F.coalesce("raw_name", F.lit("")).alias("raw_name")
     )
 

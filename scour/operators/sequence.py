@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
+from .stats import join_keys
 
 
 def _slices(df: DataFrame, sort_cols: list[str]) -> DataFrame:
@@ -39,7 +40,7 @@ def number_within_groups(df: DataFrame, group: str, order: list[str], carry: str
     segs = segs.withColumn(
         "__offset", F.coalesce(F.sum("__cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).withColumn("__next_first", F.lead("__first").over(across))
-    out = t.join(segs, on=[group, "__slice"])
+    out = join_keys(t, segs, [group, "__slice"])
     return out.select(
         *df.columns,
         (F.col("__offset") + F.col("__rn")).cast("int").alias("seq"),

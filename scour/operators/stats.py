@@ -43,6 +43,13 @@ def approx_quantiles(
     return agg.select(*groups, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(len(qs))])
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL (a NULL group is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, on=cond, how=how).drop(*[f"__r_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame, value: str, qs: list[float], groups: list[str] | None = None, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
@@ -80,7 +87,7 @@ def exact_quantiles(
             )
         ).alias("b"),
     ).select(*groups, "n", "b.*")
-    joined = base.join(brackets, on=groups, how="inner")
+    joined = join_keys(base, brackets, groups)
     below = joined.groupBy(*groups, "qi").agg(F.count_if(F.col("__v") < F.col("lo")).alias("below"))
     inside = (
         joined.where((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi")))
@@ -89,8 +96,7 @@ def exact_quantiles(
     )
     w = Window.partitionBy(*groups, "qi").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        inside.join(below, on=[*groups, "qi"])
-        .join(brackets.select(*groups, "qi", "k"), on=[*groups, "qi"])
+        join_keys(join_keys(inside, below, [*groups, "qi"]), brackets.select(*groups, "qi", "k"), [*groups, "qi"])
         .withColumn("cum", F.col("below") + F.sum("cnt").over(w))
         .where(F.col("cum") >= F.col("k"))
         .groupBy(*groups, "qi")
@@ -100,7 +106,7 @@ def exact_quantiles(
     pivot = ranked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(f"q{i}") for i in range(len(qs))]
     )
-    return result.join(pivot, on=groups, how="left")
+    return join_keys(result, pivot, groups, how="left")
 
 
 def value_pairs(df: DataFrame, columns: list[str], text_of=None) -> DataFrame:

@@ -17,7 +17,7 @@ def test_exact_quantiles_match_sorting_with_a_hot_group(spark):
     rng = random.Random(3)
     rows = [("hot", float(rng.randint(0, 5000))) for _ in range(6000)]
     rows += [(f"g{i % 7}", float(rng.randint(-50, 50))) for i in range(700)]
-    rows += [("hot", None), ("solo", 4.0), ("nan", float("nan")), ("nan", 1.0)]
+    rows += [("hot", None), ("solo", 4.0), ("nan", float("nan")), ("nan", 1.0), (None, 7.0), (None, 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.25, 0.5, 0.9, 0.99]
     got = {r["g"]: [r[f"q{i}"] for i in range(len(qs))] for r in exact_quantiles(df, "v", qs, groups=["g"], accuracy=200).collect()}
@@ -40,6 +40,7 @@ def test_global_exact_median(spark):
 def test_sequence_numbers_and_next_values_across_slices(spark):
     rng = random.Random(5)
     rows = [(1 if rng.random() < 0.5 else rng.randint(2, 40), rng.randint(0, 10_000), i) for i in range(3000)]
+    rows += [(None, rng.randint(0, 10_000), 3000 + i) for i in range(20)]
     df = spark.createDataFrame(rows, "k long, t long, id long").repartition(7)
     out = number_within_groups(df, "k", ["t", "id"], "t").collect()
     by = defaultdict(list)

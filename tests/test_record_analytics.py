@@ -1,8 +1,10 @@
 """Jobs over one version per record, checked by brute force on a small made-up permit table."""
 
 import datetime as dt
+import math
 import os
 import tempfile
+from collections import Counter
 import pytest
 
 from scour.jobs import feed, permits as jobs
@@ -119,3 +121,34 @@ def test_top_parcels_keep_ties(spark, made_up_dir):
     got = sorted(tuple(r) for r in jobs.top_parcels_by_permits(spark, made_up_dir, k=1).collect())
     # Both parcels with two permits share rank 1; the parcel with one permit is cut.
     assert got == [("10", "001", 2, 2, 1), ("20", "002", 2, 2, 1)]
+
+
+def test_review_sample_sizes_on_real_permits(spark, sf001):
+    distinct = jobs.dedupe_permits(spark, sf001).collect()
+    per_type = Counter(r["permit_type"] for r in distinct)
+    sample = jobs.review_sample_by_type(spark, sf001, k=50, seed=3).collect()
+    got = Counter(r["permit_type"] for r in sample)
+    assert got == {t: min(50, m) for t, m in per_type.items()}
+    assert set(map(tuple, sample)) <= set(map(tuple, distinct))
+    assert len(set(map(tuple, sample))) == len(sample)
+
+
+def test_cost_outliers_match_brute_force(spark, sf001):
+    base = jobs.latest_versions(spark, sf001, ["permit_type", "estimated_cost"]).where("estimated_cost is not null").collect()
+    by = {}
+    for r in base:
+        by.setdefault(r["permit_type"], []).append((r["record_id"], r["estimated_cost"]))
+
+    def at_half(vals):
+        vals = sorted(vals)
+        return vals[math.ceil(len(vals) / 2) - 1]
+
+    want = set()
+    for t, recs in by.items():
+        med = at_half([c for _, c in recs])
+        mad = at_half([abs(c - med) for _, c in recs])
+        for rid, c in recs:
+            if mad > 0 and abs(c - med) > 10 * mad:
+                want.add((rid, t, c, med, mad))
+    got = {tuple(r) for r in jobs.cost_outliers_by_type(spark, sf001).collect()}
+    assert got == want

@@ -328,6 +328,11 @@ _FILLS = {c: f"'{v}'" for c, v in SHIPPED_CONSTANTS}
 _FILLS.update({c: _median_of(c, "kept") for c in SHIPPED_MEDIAN_COLUMNS})
 _FILLS.update({c: _mode_of(c, "kept") for c in SHIPPED_MODE_COLUMNS})
 
+# Mode fills over the raw table: NULL counted, no fill when NULL alone wins, ties to the smallest text.
+PERMITS_WITH_MODES = (
+    "SELECT * REPLACE (" + ", ".join(f"coalesce({c}, {_mode_of(c, 'permits')}) AS {c}" for c in SHIPPED_MODE_COLUMNS) + ") FROM permits"
+)
+
 # The whole shipped cleaning with exact medians and the smallest value winning mode ties.
 SHIPPED_CLEANING_EXACT = f"""
 WITH dist AS (SELECT DISTINCT * FROM permits),
@@ -367,4 +372,5 @@ ORACLES: dict[str, str] = {
     "date_parse_failures": UNREADABLE_DATE_TEXTS,
     "audit_dates": DATE_READS_OF_DISTINCT_ROWS,
     "impute_median_exact": PERMITS_WITH_EXACT_MEDIANS,
+    "impute_mode": PERMITS_WITH_MODES,
 }

@@ -66,3 +66,26 @@ def test_real_extracts_match_python_csv(spark, scale):
         for i, rec in enumerate(body, start=1):
             assert got[(fid, i)] == (rec, len(rec) == len(header)), (fid, i)
         assert sum(1 for k in got if k[0] == fid) == len(body)
+
+
+def test_file_summary_and_padded_records_match_python_csv(spark):
+    import os
+
+    from scour.jobs import extracts as jobs
+    from tests.conftest import DATA_DIR
+
+    data_dir = os.path.join(DATA_DIR, "sf0.001")
+    path = os.path.join(data_dir, "source_files.parquet")
+    summary = {r["file_id"]: r for r in jobs.source_file_summary(spark, data_dir).collect()}
+    padded = {(r["file_id"], r["record_no"]): r["fields"] for r in jobs.csv_records(spark.read.parquet(path)).collect()}
+    for fid, content in duckdb.connect().sql(f"select file_id, content from '{path}'").fetchall():
+        rows = list(csv.reader(io.StringIO(content.lstrip("﻿"), newline="")))
+        header, body = rows[0], [r for r in rows[1:] if r]
+        blanks = sum(1 for r in rows[1:] if not r)
+        s = summary[fid]
+        assert (s["records"], s["blank_lines"]) == (len(body), blanks)
+        assert s["malformed"] == sum(1 for r in body if len(r) != len(header))
+        for i, rec in enumerate(body, start=1):
+            want = [None if f == "" else f for f in rec][: len(header)]
+            want += [None] * (len(header) - len(want))
+            assert padded[(fid, i)] == want

@@ -22,7 +22,8 @@ def running_totals(rows: DataFrame, order: list[str], total: str | None = None)
     numbered arbitrarily, but fixed once and for all by a checkpoint.
     """
     sums = {"position": F.lit(1)} | ({"before": F.col(total)} if total else {})
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range partitioning reads its input twice, first for a sample.
+    ordered = checkpoint(rows).repartitionByRange(*order).sortWithinPartitions(*order)
     fixed = checkpoint(
         ordered.withColumn("__part", F.spark_partition_id()).withColumn("__at", F.monotonically_increasing_id())
     )

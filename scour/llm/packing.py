@@ -16,8 +16,10 @@ longest documents first.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +38,6 @@ END = 1
 REMEMBERED = 500_000
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
-_remembered: dict[str, tuple] = {}
 
 
 class WordTokenizer:
@@ -47,25 +48,45 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        self.definition = definition
+        # The task has one core; threads of the tokenizer's own would take those of other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_str(definition)
+        self.known: dict[bytes, bytes] = {}
+        # Most words are ASCII letters with a full stop or comma.  If the tokenizer takes these apart and in lower
+        # case, its vocabulary can be asked for the parts at once.
+        example = self.whole.encode("Thus., ended", add_special_tokens=False).ids
+        self.splits = example == [i for part in ("thus", ".,", "ended") for i in self._part(part)]
+
+    def _part(self, part: str) -> list[int]:
+        return [token.id for token in self.whole.model.tokenize(part)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        rest = []
+        for word in words:
+            letters = word.rstrip(b".,")
+            if self.splits and letters.isalpha():
+                ids = self._part(letters.lower().decode()) + self._part(word[len(letters) :].decode())
+                self.known[word] = array("I", ids).tobytes()
+            else:
+                rest.append(word)
+        encoded = self.whole.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(rest, encoded, strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        if self.definition not in _remembered:
-            # The task has one core; threads of the tokenizer's own would take those of other tasks.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            _remembered[self.definition] = Tokenizer.from_str(self.definition), {}
-        tokenizer, known = _remembered[self.definition]
-        if len(known) > REMEMBERED:
-            known.clear()
+        """The ids of each text as 32-bit numbers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         words = [text.encode().split() for text in texts]
-        new = list({word for found in words for word in found if word not in known})
-        if new:
-            encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return [b"".join(map(known.__getitem__, found)) for found in words]
+        self._learn(list({word for found in words for word in found if word not in self.known}))
+        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+
+
+@functools.lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
 
 
 def tokenize(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFrame:
@@ -75,15 +96,15 @@ def tokenize(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> Data
     piece of length 1.  Only documents longer than a sequence are cut.
     """
     ship_library(docs.sparkSession)
-    tokenizer = WordTokenizer(definition)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = tokenizer_of(definition)
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.iloc[at : at + 100]
                 rows = []
                 for doc_id, ids in zip(part["doc_id"], tokenizer([t or "" for t in part["text"]]), strict=True):
-                    ids += np.array([END], "<u4").tobytes()
+                    ids += array("I", [END]).tobytes()
                     for i, start in enumerate(range(0, len(ids) // 4, capacity)):
                         own = ids[4 * start : 4 * (start + capacity)]
                         rows.append((doc_id, i, start, len(own) // 4, zlib.crc32(own)))

@@ -25,7 +25,7 @@ from ..sources.tables import read_table
 
 COSINE = 0.93
 #: Most vectors in a shard, and in a block of a group.
-SHARD = 2000
+SHARD = 500
 #: A larger shard is cut around this many of its vectors.
 PIVOTS = 16
 #: Most edges of a vector in one shard, chosen from so many closest vectors.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import value_text
-from .stats import value_counts_long, value_pairs
+from .stats import value_counts_long
 
 FLOATS = (T.DoubleType, T.FloatType)
 
@@ -142,7 +142,10 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
     def sketchable(f):
         c = _ref(f.name)
-        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        if isinstance(f.dataType, T.StringType):
+            # The sketch skips empty text, which is a value like any other.
+            return F.concat(F.lit("="), c)
+        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.BinaryType)):
             return c
         if isinstance(f.dataType, (T.ByteType, T.ShortType)):
             return c.cast("int")
@@ -167,36 +170,25 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     ).select("s.*")
 
 
-def frequent_values(df: DataFrame, columns: list[str], support: float = 0.01, sample_rows: int = 200_000, seed: int = 7) -> DataFrame:
-    """Values of each column occurring more than ``support`` of all rows, with their counts.
+def frequent_values(df: DataFrame, columns: list[str], support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Values of each column occurring in more than ``support`` of all rows, with approximate counts.
 
-    Two passes, neither of which counts every distinct value: a bounded
-    sample proposes candidates (values above half the support in the sample;
-    at most ``2 / support`` per column, a proven bound), then one scan counts
-    only the candidates through a broadcast semi-join.  Counts of reported
-    values are exact; a value above the support is missed only if the sample
-    under-represents it by half, which for a sample of 200,000 rows has
-    negligible probability.
+    Every row feeds one mergeable sketch per column, whatever the size of the
+    table.  A sketch tracks ``tracked`` values, which puts its counts within
+    about ``3.5 / tracked`` of the number of rows.
     """
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], "column_name string, value string, approx_occurrences bigint")
-    fraction = min(1.0, sample_rows / total)
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else df
-    sample_n = sample.count() if fraction < 1.0 else total
-    cands = (
-        value_counts_long(sample, columns)
-        .where(F.col("value").isNotNull() & (F.col("occurrences") >= F.lit(support / 2 * sample_n)))
-        .select("column_name", "value")
-    )
-    counted = (
-        value_pairs(df, columns)
-        .join(F.broadcast(cands), on=["column_name", "value"], how="left_semi")
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    return counted.where(F.col("occurrences") > F.lit(support * total)).select(
-        "column_name", "value", F.col("occurrences").cast("long").alias("approx_occurrences")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    texts = df.select(*[value_text(_ref(c), types[c]).alias(f"v{i}") for i, c in enumerate(columns)])
+    # No more than 1 / support values can lie above the support; twice as many leave room for the error.
+    most = int(2 / support)
+    tops = [F.expr(f"approx_top_k(v{i}, {most}, {tracked})").alias(f"t{i}") for i in range(len(columns))]
+    found = texts.agg(F.count("*").alias("n"), *tops)
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"t{i}").alias("top")) for i, c in enumerate(columns)])
+    return (
+        found.select("n", F.explode(named).alias("c"))
+        .select("n", "c.column_name", F.explode("c.top").alias("top"))
+        .where(F.col("top.item").isNotNull() & (F.col("top.count") > F.lit(support) * F.col("n")))
+        .select("column_name", F.col("top.item").alias("value"), F.col("top.count").alias("approx_occurrences"))
     )
 
 

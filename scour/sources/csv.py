@@ -31,14 +31,23 @@ def read_csv(
     """A CSV folder or file with a header; quoted fields may hold commas, line breaks and ``""``.
 
     With ``schema`` the columns get those types and no inference pass is made;
-    without it every value is text.  ``multi_line`` must stay on when quoted
+    they are matched with the header by name, so a file may order them
+    differently.  Columns that the file lacks are left out, and those that
+    the schema lacks are text.  Without a schema every value is text.  ``multi_line`` must stay on when quoted
     fields can hold line breaks (each file is then read by one task).  A
     missing path raises an error naming it.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    if schema is None:
+        return reader.csv(path)
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    header = reader.csv(path).columns
+    if not header:
+        return reader.schema(declared).csv(path)
+    types = {f.name: f.dataType for f in declared.fields}
+    found = reader.schema(T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])).csv(path)
+    ordered = [c for c in types if c in header] + [c for c in header if c not in types]
+    return found.select(*[f"`{c}`" for c in ordered])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

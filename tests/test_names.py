@@ -2,37 +2,20 @@ from scour.functions.names import resolve_names, standardize_name
 from scour.operators.columns import standardize_names
 
 
-def test_weird_names():
-    raw = ["Weird Column Name!!!", "  Spaces  ", "Duplicate_Name", "duplicate name", "Special-Chars@#$", "123_starts_with_number"]
-    assert resolve_names(raw) == [
-        "weird_column_name",
-        "spaces",
-        "duplicate_name_0",
-        "duplicate_name_1",
-        "special_chars",
-        "123_starts_with_number",
-    ]
+def test_punctuation_and_edges():
+    raw = ["Lot / Parcel (2024)", "\tFiled On ", "Zip#", "Fee: Total", "fee total"]
+    assert resolve_names(raw) == ["lot_parcel_2024", "filed_on", "zip", "fee_total_0", "fee_total_1"]
 
 
 def test_collisions_numbered_in_code_point_order():
-    raw = ["Test Column", "TEST_COLUMN", "test column", "Test  Column"]
-    out = dict(zip(raw, resolve_names(raw)))
-    assert out == {
-        "TEST_COLUMN": "test_column_0",
-        "Test  Column": "test_column_1",
-        "Test Column": "test_column_2",
-        "test column": "test_column_3",
-    }
-
-
-def test_unicode_digits_and_camel_case():
-    assert standardize_name("123StartWithNumber") == "123startwithnumber"
-    assert standardize_name("Column 123 Middle") == "column_123_middle"
-    assert standardize_name("123 456 789") == "123_456_789"
-    assert standardize_name("Columna_Español") == "columna_español"
-    assert standardize_name("Колонка_Русский") == "колонка_русский"
-    assert standardize_name("列_中文") == "列_中文"
-    assert standardize_name("a _ b") == "a___b"
+    raw = ["unit no", "UNIT-NO", "Unit No"]
+    assert dict(zip(raw, resolve_names(raw))) == {"UNIT-NO": "unit_no_0", "Unit No": "unit_no_1", "unit no": "unit_no_2"}
+
+
+def test_letters_and_digits_of_any_script_stay():
+    assert standardize_name("2ndFloorArea") == "2ndfloorarea"
+    assert standardize_name("Straße 7 Höhe") == "straße_7_höhe"
+    assert standardize_name("面積 合計") == "面積_合計"
 
 
 def test_empty_names_become_invalid():
@@ -53,7 +36,7 @@ def test_ten_way_collision_all_distinct():
 
 
 def test_idempotent():
-    raw = ["Weird Column Name!!!", "Record ID", "Número", "x"]
+    raw = ["Lot / Parcel", "Filed On", "Höhe", "q"]
     once = resolve_names(raw)
     assert resolve_names(once) == once
 

@@ -49,6 +49,8 @@ _DIRECTIVES = {
     "p": "AM|PM",
 }
 _CAPTURED = ("Y", "y", "m", "d")
+# White space of any script, which includes the ASCII separators.
+_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]+"
 # Digit-run positions for "no layout matched": past any run, so every part reads as NULL.
 _NO_MATCH = {"Y": 99, "m": 99, "d": 99}
 
@@ -90,7 +92,7 @@ def compile_layout(fmt: str) -> tuple[str, dict[str, int]]:
         elif ch.isspace():
             while i < len(fmt) and fmt[i].isspace():
                 i += 1
-            out.append("\\s+")
+            out.append(_SPACE)
             prev_numeric = False
         else:
             out.append("\\" + ch if not ch.isalnum() else ch)
@@ -237,6 +239,12 @@ def date_layout(col: Column | str, formats: list[str] | None = None) -> Column:
     return F.when(text.isNotNull(), F.when(parse_date(text).isNotNull(), idx).otherwise(F.lit(0)))
 
 
+def date_readings(col: Column | str) -> Column:
+    """The dates that the accepted layouts read from a text, in priority order, without NULLs."""
+    text = F.col(col) if isinstance(col, str) else col
+    return F.array_compact(F.array(*[_layout_date(text, f) for f in DATE_FORMATS]))
+
+
 def to_date_column(col: Column | str, dtype: T.DataType) -> Column:
     """Convert a column of any type to a date the way the cleaning rules do.
 

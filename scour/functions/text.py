@@ -33,7 +33,7 @@ def double_text(c: Column | str) -> Column:
     """A double as plain decimal text: no exponent, at least one decimal (``2.0``)."""
     x = _col(c)
     plain_range = (F.abs(x) >= F.lit(1e-3)) & (F.abs(x) < F.lit(1e7))
-    big = _strip_fraction_zeros(x.try_cast(T.DecimalType(38, 8)).cast("string"))
+    big = _strip_fraction_zeros(x.try_cast(T.DecimalType(38, 10)).cast("string"))
     huge = F.concat(x.try_cast(T.DecimalType(38, 0)).cast("string"), F.lit(".0"))
     tiny = _strip_fraction_zeros(x.try_cast(T.DecimalType(38, 37)).cast("string"))
     return (

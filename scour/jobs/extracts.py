@@ -16,10 +16,15 @@ from ..plans.clean import clean_table
 from ..session import scratch_path
 from ..sources import extracts as ex
 from ..sources.csv import write_report
+from ..sources.inference import infer_types
 from ..sources.tables import read_table
 from .permits import permits, rule_set
 
 
+#: Columns that only extracts carry, and not all of them.
+EXTRACT_COLUMNS = ["data_as_of"]
+
+
 def source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_files")
 
@@ -108,18 +113,30 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 def unified_columns(spark: SparkSession, data_dir: str, files: DataFrame) -> list[str]:
     """Output columns of a unified table: the permit table's columns, then other header names found."""
-    base = permits(spark, data_dir).columns
+    base = [*permits(spark, data_dir).columns, *EXTRACT_COLUMNS]
     found = [r[0] for r in ex.header_name_maps(ex.headers(files)).select("standardized_name").distinct().collect()]
     return base + sorted(n for n in found if n not in set(base))
 
 
 def unify_source_files(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
-    """All well-formed records of all extracts in one table of standardized text columns."""
+    """All well-formed records of all extracts in one table of standardized text columns.
+
+    Records with a wrong number of fields are written to a quarantine table.
+    """
     files = source_files(spark, data_dir) if files is None else files
-    unified, _ = ex.unify_extracts(files, unified_columns(spark, data_dir, files))
+    unified, malformed = ex.unify_extracts(files, unified_columns(spark, data_dir, files))
+    malformed.write.parquet(scratch_path(spark, "malformed-records"))
     return unified
 
 
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column found in the extracts' headers, from all values of all files."""
+    files = source_files(spark, data_dir)
+    names = ex.header_name_maps(ex.headers(files)).select("standardized_name").distinct()
+    records, _ = ex.unify_extracts(files, sorted(r[0] for r in names.collect()))
+    return infer_types(records.drop("file_id", "record_no"))
+
+
 def typed_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified extract records with text converted to the permit table's types (bad text: NULL)."""
     files = source_files(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_date
+from ..functions.dates import to_date_column
 from ..functions.text import normalize_label
 from ..operators.sequence import number_within_groups, prior_running_max
 from ..operators.stats import approx_quantiles
@@ -107,20 +107,27 @@ def latest_status_per_record(updates: DataFrame) -> DataFrame:
 def merge_status(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the winning feed status into a one-row-per-record table; newer events win.
 
-    ``target`` has record_id, current_status and current_status_date (text in
-    mixed layouts).  Unknown records are not inserted.  Merging the same feed
-    again gives the same table.
+    ``target`` has record_id, current_status and current_status_date (a date,
+    or text in mixed layouts); its other columns stay.  ``status_from`` says
+    where a record's status came from; a target that already has it, as the
+    result of an earlier merge does, keeps it where nothing newer arrives.
+    Unknown records are not inserted.  Merging the same feed again therefore
+    gives the same table.
     """
-    win = latest_status_per_record(updates)
-    t = target.select("record_id", "current_status", parse_date(F.col("current_status_date")).alias("own_date"))
+    win = latest_status_per_record(updates).select("record_id", "event_time", "update_id", F.col("status").alias("new_status"))
+    own = to_date_column("current_status_date", target.schema["current_status_date"].dataType)
+    source = F.col("status_from") if "status_from" in target.columns else F.lit("permits")
+    replaced = {"current_status", "current_status_date", "status_from"}
+    others = [c for c in target.columns if c not in replaced]
+    t = target.select(*others, "current_status", own.alias("own_date"), source.alias("own_source"))
     day = utc_day(F.col("event_time"))
     j = t.join(win, on="record_id", how="left")
     take = F.col("update_id").isNotNull() & (F.col("own_date").isNull() | (day > F.col("own_date")))
     return j.select(
-        "record_id",
-        normalize_label(F.when(take, F.col("status")).otherwise(F.col("current_status"))).alias("current_status"),
+        *others,
+        normalize_label(F.when(take, F.col("new_status")).otherwise(F.col("current_status"))).alias("current_status"),
         F.when(take, day).otherwise(F.col("own_date")).alias("current_status_date"),
-        F.when(take, F.lit("updates")).otherwise(F.lit("permits")).alias("status_from"),
+        F.when(take, F.lit("updates")).otherwise(F.col("own_source")).alias("status_from"),
     )
 
 

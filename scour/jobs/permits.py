@@ -117,13 +117,14 @@ def write_clean_parquet(spark: SparkSession, data_dir: str, path: str | None = N
     path = path or scratch_path(spark, "clean-parquet")
     table = cleaned(spark, data_dir).table.withColumn("filed_year", F.year("filed_date"))
     (
-        table.repartition("filed_year")
+        # A year's rows are brought together, but a year too large for one task is split.
+        table.hint("rebalance", "filed_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("filed_year")
         .parquet(path)
     )
-    return spark.read.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +300,7 @@ KEY_COLUMNS = ["block", "lot", "street_name", "zipcode", "permit_type_definition
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values of key columns above 1% of rows, found from a sample and counted only as candidates."""
+    """Values of key columns above 1% of rows, with approximate counts."""
     return profile.frequent_values(permits(spark, data_dir), KEY_COLUMNS, support=0.01)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint
+from ..session import checkpoint, stored
 
 DEFAULT_ACCURACY = 10000
 
@@ -59,7 +59,7 @@ def exact_quantiles(
     """
     if not groups:
         # The whole table is one group: give it a constant key and drop it afterwards.
-        keyed = df.withColumn("__all", F.lit(0))
+        keyed = df.select(F.col(value), F.lit(0).alias("__all"))
         return exact_quantiles(keyed, value, qs, ["__all"], accuracy).drop("__all")
     v = _numeric_value(df, value)
     # The input is read by the sketch and by the bracketing join; materialize the
@@ -87,6 +87,11 @@ def exact_quantiles(
             )
         ).alias("b"),
     ).select(*groups, "n", "b.*")
+    # One row per group and quantile: read back with a known size, it is broadcast unless there are very many
+    # groups, so the rows of a large group stay spread over all tasks.
+    brackets = stored(brackets, "brackets")
+    if groups == ["__all"]:
+        brackets = F.broadcast(brackets)
     joined = join_keys(base, brackets, groups)
     below = joined.groupBy(*groups, "qi").agg(F.count_if(F.col("__v") < F.col("lo")).alias("below"))
     inside = (
@@ -102,7 +107,7 @@ def exact_quantiles(
         .groupBy(*groups, "qi")
         .agg(F.min("__v").alias("qv"))
     )
-    result = sketch.select(*groups, "n")
+    result = brackets.where("qi = 0").select(*groups, "n")
     pivot = ranked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(f"q{i}") for i in range(len(qs))]
     )

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 ACTIONS = ("drop_column", "parse_date", "require", "fill_constant", "fill_median", "fill_mode")
 
+_DOCUMENT_KEYS = ("data_path", "processed_data_path", "cleaning_config")
+_CLEANING_KEYS = ("cols_to_drop", "date_cols", "null_handling_config")
 _NULL_KEYS = ("drop_rows_if_null", "impute_with_category", "impute_with_median", "impute_with_mode")
 
 
@@ -24,6 +26,49 @@ class RuleError(ValueError):
     """A rule set that cannot be applied; the message lists every problem."""
 
 
+def read_document(path: str) -> dict:
+    """A YAML (or JSON) configuration document."""
+    try:
+        import yaml
+    except ImportError as exc:
+        raise RuleError("reading YAML rule files needs PyYAML") from exc
+    try:
+        with open(path, encoding="utf-8") as fh:
+            doc = yaml.safe_load(fh)
+    except FileNotFoundError as exc:
+        raise RuleError(f"rule file not found: {path}") from exc
+    except yaml.YAMLError as exc:
+        raise RuleError(f"malformed rule file {path}: {exc}") from exc
+    if not isinstance(doc, dict):
+        raise RuleError(f"rule file {path} does not hold a mapping")
+    return doc
+
+
+def config_problems(config: dict) -> list[str]:
+    """Everything that is wrong with a cleaning job configuration, or with its ``cleaning_config`` alone."""
+    problems = []
+    cfg = config
+    if "cleaning_config" in config:
+        problems += [f"unknown key {k!r}" for k in config if k not in _DOCUMENT_KEYS]
+        cfg = config["cleaning_config"]
+    if not isinstance(cfg, dict):
+        return [*problems, "cleaning_config must be a mapping"]
+    problems += [f"unknown key {k!r}" for k in cfg if k not in _CLEANING_KEYS]
+    problems += [f"missing key {k!r}" for k in _CLEANING_KEYS if k not in cfg]
+    nulls = cfg.get("null_handling_config") or {}
+    if not isinstance(nulls, dict):
+        return [*problems, "null_handling_config must be a mapping"]
+    problems += [f"unknown key null_handling_config.{k}" for k in nulls if k not in _NULL_KEYS]
+    if not isinstance(nulls.get("impute_with_category", {}), dict):
+        problems.append("impute_with_category must be a mapping")
+    lists = {k: cfg[k] for k in ("cols_to_drop", "date_cols") if k in cfg}
+    lists |= {k: v for k, v in nulls.items() if k in _NULL_KEYS and k != "impute_with_category"}
+    for key, names in lists.items():
+        if not isinstance(names, list) or not all(isinstance(name, str) for name in names):
+            problems.append(f"{key} must be a list of column names")
+    return problems
+
+
 @dataclass(frozen=True)
 class Rule:
     action: str
@@ -57,49 +102,25 @@ class RuleSet:
         """Entries from a mapping with the keys of a cleaning job configuration.
 
         Accepts either the ``cleaning_config`` mapping itself or a document that
-        holds it.  Unknown keys are rejected at every level.
+        holds it.  Unknown keys and wrong types are rejected at every level,
+        all in one error.
         """
-        cfg = config.get("cleaning_config", config)
-        problems = []
-        allowed_top = {"cols_to_drop", "date_cols", "null_handling_config"}
-        problems += [f"unknown key {k!r}" for k in cfg if k not in allowed_top]
-        nulls = cfg.get("null_handling_config") or {}
-        problems += [f"unknown key null_handling_config.{k}" for k in nulls if k not in _NULL_KEYS]
-        for key in ("cols_to_drop", "date_cols"):
-            if key not in cfg:
-                problems.append(f"missing key {key!r}")
-            elif not isinstance(cfg[key], list):
-                problems.append(f"{key} must be a list")
-        if "null_handling_config" not in cfg:
-            problems.append("missing key 'null_handling_config'")
-        if not isinstance(nulls.get("impute_with_category", {}), dict):
-            problems.append("impute_with_category must be a mapping")
+        problems = config_problems(config)
         if problems:
             raise RuleError("; ".join(problems))
+        cfg = config.get("cleaning_config", config)
+        nulls = cfg["null_handling_config"] or {}
         rules = [Rule("drop_column", c) for c in cfg.get("cols_to_drop", [])]
         rules += [Rule("parse_date", c) for c in cfg.get("date_cols", [])]
         rules += [Rule("require", c) for c in nulls.get("drop_rows_if_null", [])]
         rules += [Rule("fill_constant", c, str(v)) for c, v in nulls.get("impute_with_category", {}).items()]
         rules += [Rule("fill_median", c) for c in nulls.get("impute_with_median", [])]
         rules += [Rule("fill_mode", c) for c in nulls.get("impute_with_mode", [])]
-        return cls(rules, config.get("name", "config"))
+        return cls(rules, "config")
 
     @classmethod
     def from_yaml(cls, path: str) -> "RuleSet":
-        try:
-            import yaml
-        except ImportError as exc:
-            raise RuleError("reading YAML rule files needs PyYAML") from exc
-        try:
-            with open(path, encoding="utf-8") as fh:
-                doc = yaml.safe_load(fh)
-        except FileNotFoundError as exc:
-            raise RuleError(f"rule file not found: {path}") from exc
-        except yaml.YAMLError as exc:
-            raise RuleError(f"malformed rule file {path}: {exc}") from exc
-        if not isinstance(doc, dict):
-            raise RuleError(f"rule file {path} does not hold a mapping")
-        return cls.from_config(doc)
+        return cls.from_config(read_document(path))
 
     # -- views ----------------------------------------------------------------------
     def columns(self, action: str) -> list[str]:

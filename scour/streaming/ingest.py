@@ -49,9 +49,13 @@ def ingest_extracts(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        unified, bad = unify_extracts(batch, columns)
-        append_batch(unified, output, batch_id)
-        append_batch(bad, quarantine, batch_id)
+        batch = batch.persist()
+        try:
+            unified, bad = unify_extracts(batch, columns)
+            append_batch(unified, output, batch_id)
+            append_batch(bad, quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     return (
         files.writeStream.option("checkpointLocation", checkpoint)
@@ -69,26 +73,33 @@ def clean_extracts(
     id_of: Callable[[Column], Column],
     checkpoint: str,
     output: str,
+    quarantine: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Clean each arriving batch of extracts with ``rules`` and append the cleaned rows.
 
     Records are unified, typed like ``schema`` and cleaned batch by batch;
-    medians and modes are those of the batch being cleaned.
+    medians and modes are those of the batch being cleaned.  What is not
+    kept goes to ``quarantine``: records with a wrong number of fields to its
+    folder ``malformed``, rows without a required value to ``rejected``.
     """
     files = read_extract_stream(spark, folder, max_files_per_trigger).select(
         id_of(F.col("file_name")).alias("file_id"), "content"
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        unified, _ = unify_extracts(batch, schema.fieldNames())
+        batch = batch.persist()
+        unified, bad = unify_extracts(batch, schema.fieldNames())
         typed = convert_types(unified, schema).drop("file_id", "record_no")
         result = clean_table(typed, rules)
         try:
             append_batch(result.table, output, batch_id)
+            append_batch(result.quarantine, f"{quarantine}/rejected", batch_id)
+            append_batch(bad, f"{quarantine}/malformed", batch_id)
         finally:
             result.release()
+            batch.unpersist()
 
     return (
         files.writeStream.option("checkpointLocation", checkpoint)

@@ -7,9 +7,7 @@ overwrites it: a replay rewrites the same files instead of adding copies.
 
 from __future__ import annotations
 
-import os
 import re
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,31 +20,23 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
-def _local(path: str) -> str | None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
-    return None
-
-
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    local = _local(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = os.listdir(local)
-    else:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    """The complete versions of a table, oldest first.
+
+    Folders are listed through Hadoop's file system API, so a path means the
+    same here as it does to Spark's readers and writers.
+    """
+    context = spark.sparkContext
+    new_path = context._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(path)
+    fs = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
     found = []
-    for n in names:
-        m = _VERSION.match(n)
-        if m and (local is None or os.path.exists(os.path.join(local, n, "_SUCCESS"))):
-            found.append(int(m.group(1)))
+    for entry in fs.listStatus(folder):
+        version = _VERSION.match(entry.getPath().getName())
+        if version and fs.exists(new_path(entry.getPath(), "_SUCCESS")):
+            found.append(int(version.group(1)))
     return sorted(found)
 
 
@@ -58,6 +48,14 @@ def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={versions[-1]}")
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of a table and read it back; readers see it only once it is complete."""
+    version = max(_versions(df.sparkSession, path), default=-1) + 1
+    target = f"{path.rstrip('/')}/v={version}"
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def upsert_batch(df: DataFrame, path: str, batch_id: int, keys: list[str], schema: str) -> None:
     """Merge a micro-batch of changed rows into a keyed table: changed keys are replaced, new keys added.
 
@@ -68,12 +66,18 @@ def upsert_batch(df: DataFrame, path: str, batch_id: int, keys: list[str], schem
     """
     spark = df.sparkSession
     older = [v for v in _versions(spark, path) if v < batch_id]
-    if older:
-        base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={older[-1]}")
+    target = f"{path.rstrip('/')}/v={batch_id}"
+    if not older:
+        df.write.mode("overwrite").parquet(target)
+        return
+    base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={older[-1]}")
+    # The batch is read twice: for the keys that it replaces and for its rows.
+    df = df.persist()
+    try:
         changed = df.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
         # NULL is a key value of its own here, so keys compare NULL-safely.
         cond = [base[k].eqNullSafe(changed[f"__k{i}"]) for i, k in enumerate(keys)]
         merged = base.join(changed, on=cond, how="left_anti").select(*df.columns).unionByName(df)
-    else:
-        merged = df
-    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
+        merged.write.mode("overwrite").parquet(target)
+    finally:
+        df.unpersist()

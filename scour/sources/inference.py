@@ -55,7 +55,7 @@ def infer_types(table: DataFrame) -> DataFrame:
     """
     pairs = value_pairs(table, table.columns, text_of=lambda c, _: F.col(f"`{c}`"))
     fits = _fits(F.col("value"))
-    found = pairs.groupBy("column_name").agg(
+    found = pairs.where(F.col("value").isNotNull()).groupBy("column_name").agg(
         F.count("value").alias("filled"), *[F.bool_and(fit).alias(name) for name, fit in fits.items()]
     )
     names = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")

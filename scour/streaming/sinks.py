@@ -71,13 +71,10 @@ def upsert_batch(df: DataFrame, path: str, batch_id: int, keys: list[str], schem
         df.write.mode("overwrite").parquet(target)
         return
     base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={older[-1]}")
-    # The batch is read twice: for the keys that it replaces and for its rows.
-    df = df.persist()
-    try:
-        changed = df.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-        # NULL is a key value of its own here, so keys compare NULL-safely.
-        cond = [base[k].eqNullSafe(changed[f"__k{i}"]) for i, k in enumerate(keys)]
-        merged = base.join(changed, on=cond, how="left_anti").select(*df.columns).unionByName(df)
-        merged.write.mode("overwrite").parquet(target)
-    finally:
-        df.unpersist()
+    # One join that reads the batch once; NULL is a key value of its own here, so keys compare NULL-safely.
+    new = df.select(*[F.col(c).alias(f"__new_{c}") for c in df.columns], F.lit(True).alias("__changed"))
+    cond = [base[k].eqNullSafe(new[f"__new_{k}"]) for k in keys]
+    merged = base.join(new, on=cond, how="full_outer").select(
+        *[F.when(F.col("__changed"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in df.columns]
+    )
+    merged.write.mode("overwrite").parquet(target)

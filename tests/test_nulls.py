@@ -1,92 +1,86 @@
+"""Filling NULLs, on a made-up table of weather readings."""
+
 import pytest
-from pyspark.sql import functions as F
 
 from scour.operators.columns import drop_null_rows
 from scour.operators.nulls import handle_nulls, impute_constant, impute_median, impute_mode, mode_values
 from scour.rules import RuleError
 
+NAN = float("nan")
+READINGS = [
+    ("north", 4, 0.5, "fog"),
+    ("north", 9, NAN, None),
+    ("ridge", None, None, "hail"),
+    (None, 7, 2.25, "fog"),
+    ("", 5, NAN, None),
+    ("ridge", 6, 1.75, "hail"),
+    ("dale", None, 8.0, "fog"),
+]
+
 
-def test_drop_null_rows_any_listed_column(spark):
-    df = spark.createDataFrame(
-        [("1", "a", "b"), ("2", None, "b"), ("3", "a", None), ("4", None, None), ("5", "a", "b")], "id string, col1 string, col2 string"
-    )
-    assert sorted(r["id"] for r in drop_null_rows(df, ["col1", "col2"]).collect()) == ["1", "5"]
+@pytest.fixture()
+def readings(spark):
+    return spark.createDataFrame(READINGS, "station string, wind int, rain double, sky string")
 
 
-def test_nan_and_empty_text_are_not_null(spark):
-    df = spark.createDataFrame([("1", float("nan"), ""), ("2", None, "x")], "id string, v double, s string")
-    assert [r["id"] for r in drop_null_rows(df, ["v", "s"]).collect()] == ["1"]
+def column(df, name):
+    return [r[name] for r in df.collect()]
 
 
-def test_constant_fill_including_all_null_column(spark):
-    df = spark.createDataFrame([("1", "cat1"), ("2", None), ("3", "cat2"), ("4", None)], "id string, c string")
-    out = impute_constant(df, {"c": "Unknown"}).orderBy("id").collect()
-    assert [r["c"] for r in out] == ["cat1", "Unknown", "cat2", "Unknown"]
-    allnull = spark.createDataFrame([("1", None), ("2", None), ("3", None)], "id string, c string")
-    assert [r["c"] for r in impute_constant(allnull, {"c": "Default"}).collect()] == ["Default"] * 3
+def test_rows_need_every_listed_column(readings):
+    assert column(drop_null_rows(readings, ["station", "wind"]), "wind") == [4, 9, 5, 6]
 
 
-def test_constant_that_does_not_fit_fails_before_running(spark):
-    df = spark.createDataFrame([(1.0,)], "v double")
-    with pytest.raises(RuleError, match="v"):
-        impute_constant(df, {"v": "Unknown"})
+def test_nan_and_empty_text_count_as_values(readings):
+    assert column(drop_null_rows(readings, ["station", "rain"]), "station") == ["north", "north", "", "ridge", "dale"]
 
 
-def test_median_is_an_observed_value(spark):
-    df = spark.createDataFrame([(10.0,), (20.0,), (None,), (30.0,), (None,)], "v double")
-    assert sorted(r["v"] for r in impute_median(df, ["v"]).collect()) == [10.0, 20.0, 20.0, 20.0, 30.0]
-    even = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (40.0,), (None,)], "v double")
-    assert 20.0 in [r["v"] for r in impute_median(even, ["v"], exact=True).where(F.col("v") == 20.0).collect()]
-    assert impute_median(even, ["v"], exact=True).where(F.col("v") == 20.0).count() == 2
+def test_constants_replace_nulls_only(readings):
+    out = impute_constant(readings, {"station": "adrift", "wind": "0"})
+    assert column(out, "station") == ["north", "north", "ridge", "adrift", "", "ridge", "dale"]
+    assert column(out, "wind") == [4, 9, 0, 7, 5, 6, 0]
 
 
-def test_median_keeps_type_and_ignores_nan(spark):
-    df = spark.createDataFrame([(1, float("nan")), (3, 5.0), (None, None), (2, float("nan"))], "i int, d double")
-    out = impute_median(df, ["i", "d"], exact=True)
-    assert dict(out.dtypes)["i"] == "int"
-    rows = out.collect()
-    assert sorted(r["i"] for r in rows) == [1, 2, 2, 3]
-    assert sorted(str(r["d"]) for r in rows) == ["5.0", "5.0", "nan", "nan"]
+def test_constant_must_fit_its_column(readings):
+    with pytest.raises(RuleError, match="wind"):
+        impute_constant(readings, {"wind": "calm"})
 
 
-def test_median_of_text_column_is_rejected(spark):
-    df = spark.createDataFrame([("a",)], "s string")
-    with pytest.raises(RuleError):
-        impute_median(df, ["s"])
+@pytest.mark.parametrize("exact", [True, False])
+def test_median_is_an_observed_value_of_the_same_type(readings, exact):
+    out = impute_median(readings, ["wind", "rain"], exact=exact)
+    assert out.dtypes == readings.dtypes
+    assert column(out, "wind") == [4, 9, 6, 7, 5, 6, 6]
+    # Four numbers: the lower of the middle two fills; NaN neither counts nor changes.
+    assert [str(v) for v in column(out, "rain")] == ["0.5", "nan", "1.75", "2.25", "nan", "1.75", "8.0"]
 
 
-def test_mode_fills_when_value_ties_with_null(spark):
-    df = spark.createDataFrame([("mode1",), ("mode1",), ("mode2",), (None,), (None,)], "c string")
-    assert sorted(r["c"] for r in impute_mode(df, ["c"]).collect()) == ["mode1"] * 4 + ["mode2"]
+def test_median_needs_numbers(readings):
+    with pytest.raises(RuleError, match="sky"):
+        impute_median(readings, ["sky"])
 
 
-def test_mode_not_filled_when_null_alone_most_frequent(spark):
-    df = spark.createDataFrame([("a",), (None,), (None,)], "c string")
-    assert mode_values(df, ["c"]) == {"c": None}
+def test_mode(readings):
+    assert column(impute_mode(readings, ["sky"]), "sky") == ["fog", "fog", "hail", "fog", "fog", "hail", "fog"]
 
 
-def test_mode_tie_between_values_is_stable(spark):
-    df = spark.createDataFrame([("A",), ("B",), ("A",), ("B",), (None,)], "c string")
-    assert mode_values(df, ["c"]) == {"c": "A"}
-    assert mode_values(df.repartition(5), ["c"]) == {"c": "A"}
+def test_mode_against_null_and_among_ties(readings):
+    by_sky = {"fog": 3, "hail": 2, None: 2}
+    assert mode_values(readings, ["sky"]) == {"sky": max(by_sky, key=by_sky.get)}
+    # Without fog, hail ties with NULL and wins; with one hail less, NULL alone leads and nothing fills.
+    assert mode_values(readings.where("sky is null or sky = 'hail'"), ["sky"]) == {"sky": "hail"}
+    assert mode_values(readings.where("sky is null or wind = 6"), ["sky"]) == {"sky": None}
+    # North and ridge tie, in any order of the rows.
+    assert mode_values(readings.repartition(4), ["station"]) == {"station": "north"}
 
 
-def test_handle_nulls_order_and_statistics_after_drop(spark):
-    df = spark.createDataFrame(
-        [("important", "cat1", 10.0), (None, "cat2", 20.0), ("important", None, 30.0), ("important", "cat1", None), (None, None, None)],
-        "critical string, category string, numeric double",
-    )
-    out, report = handle_nulls(df, ["critical"], {"category": "Unknown"}, ["numeric"], [], exact_median=True)
-    rows = out.collect()
-    assert len(rows) == 3
-    assert all(v is not None for r in rows for v in r)
-    assert {i.column: (i.method, i.value, i.nulls_found) for i in report} == {
-        "category": ("category", "Unknown", 1),
-        "numeric": ("median", 10.0, 1),
-    }
+def test_statistics_come_from_the_rows_that_stay(readings):
+    out, fills = handle_nulls(readings, ["station"], {"sky": "clear"}, ["wind"], [], exact_median=True)
+    # Wind 7 goes with its row, so the median is that of 4, 5, 6 and 9.
+    assert column(out, "wind") == [4, 9, 5, 5, 6, 5]
+    assert {f.column: (f.method, f.value, f.nulls_found) for f in fills} == {"sky": ("category", "clear", 2), "wind": ("median", 5, 2)}
 
 
-def test_handle_nulls_on_empty_input(spark):
-    df = spark.createDataFrame([], "col1 string, col2 double")
-    out, report = handle_nulls(df, ["col1"], {}, ["col2"], ["col1"])
-    assert out.count() == 0 and report == []
+def test_no_rows(readings):
+    out, fills = handle_nulls(readings.limit(0), ["sky"], {}, ["wind"], ["station"])
+    assert out.count() == 0 and fills == []

@@ -4,7 +4,7 @@ import datetime as dt
 
 from scour.session import scratch_path
 from scour.streaming import feed
-from scour.streaming.sinks import read_latest
+from scour.streaming.sinks import publish, read_latest, upsert_batch
 
 SCHEMA = (
     "update_id bigint, record_id bigint, permit_number string, status string, status_date string, "
@@ -52,3 +52,22 @@ def test_late_updates_counted_per_event_day(spark):
     out = _deliver(spark, feed.late_updates)
     rows = {r["event_day"]: (r["updates"], r["late_updates"]) for r in read_latest(spark, out, feed.LATE_UPDATES_SCHEMA).collect()}
     assert rows == {dt.date(2024, 1, 1): (1, 0), dt.date(2024, 1, 2): (2, 1), dt.date(2024, 1, 3): (1, 0), dt.date(2024, 1, 9): (1, 0)}
+
+
+def test_replayed_and_half_written_versions(spark):
+    path, schema = scratch_path(spark, "test-upserts"), "k int, v string"
+
+    def upsert(batch_id, *rows):
+        upsert_batch(spark.createDataFrame(list(rows), schema), path, batch_id, ["k"], schema)
+
+    assert read_latest(spark, path, schema).count() == 0
+    upsert(0, (1, "a"), (None, "b"))
+    for _ in range(2):
+        upsert(1, (None, "c"), (2, "d"))
+        assert set(read_latest(spark, path, schema).collect()) == {(1, "a"), (None, "c"), (2, "d")}
+    # A version that a crash left unfinished has files but no success marker.
+    half = spark.createDataFrame([(9, "x")], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half.parquet(f"{path}/v=2")
+    assert read_latest(spark, path, schema).count() == 3
+    assert publish(spark.createDataFrame([(5, "e")], schema), path).collect() == [(5, "e")]
+    assert read_latest(spark, path, schema).collect() == [(5, "e")]

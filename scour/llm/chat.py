@@ -28,7 +28,7 @@ ESCAPED = re.compile(r"([\[<]\\*)\\(/?INST\]|/?s>)")
 
 FORMATTED = "formatted string, loss_start int, loss_end int"
 DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
 
@@ -121,11 +121,15 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line break, text, line break of each turn;
     ``loss_sha256`` and ``loss_chars`` cover the learned texts.  Rows are
-    taken by turn; rows of one turn by role, then text.  The rows of a
+    taken by turn; rows of one turn by role, then text.  Rows without an id
+    are one conversation.  The rows of a
     conversation are sorted on disk and streamed, never held together.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
-    return ordered.select("conv_id", "formatted", "loss_start", "loss_end").mapInPandas(_digests, DIGESTS)
+    # As text, ids stay exact among NULLs in pandas.
+    runs = ordered.select(F.col("conv_id").cast("string"), "formatted", "loss_start", "loss_end")
+    digests = runs.mapInPandas(_digests, DIGESTS)
+    return digests.withColumn("conv_id", F.col("conv_id").cast(formatted.schema["conv_id"].dataType))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

@@ -42,17 +42,18 @@ def find_copies(
     Of documents with equal normalized texts, the one with the most code
     points in its original text stays, then the smallest id; ``keep_id``
     names it.  A NULL text counts as empty, and all empty texts are equal.
-    Rows that share an id stay or go together.
+    Rows that share an id stay or go together; rows without an id all stay.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     plain = docs.select("doc_id", F.length(content).alias("length"), normalize(content).alias("plain"))
     hashed = plain.withColumn("text_sha256", F.sha2("plain", 256)).withColumn("hash", short_hash(F.col("text_sha256")))
-    best = F.min(F.struct((-F.col("length")).alias("l"), "doc_id"))["doc_id"].alias("keep_id")
+    order = F.struct((-F.col("length")).alias("l"), F.isnull("doc_id").alias("unnamed"), "doc_id")
+    best = F.min(order)["doc_id"].alias("keep_id")
     size = F.count("*").alias("group_size")
     groups = checkpoint(
         hashed.groupBy("hash").agg(size, best, (F.min("plain") == F.max("plain")).alias("alike"))
     )
-    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
+    kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.isnull("doc_id")).alias("kept")
     columns = ["doc_id", "keep_id", "group_size", kept, "text_sha256"]
     narrow = hashed.select("doc_id", "text_sha256", "hash")
     found = narrow.join(groups.where("alike"), on="hash").select(*columns)

@@ -104,10 +104,8 @@ def apply(docs: DataFrame, length: int, score: Callable[[np.ndarray], tuple], sc
     ship_library(docs.sparkSession)
     names = [field.split()[0] for field in schema.split(", ")]
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = pd.DataFrame([score(indicators(t, length)) for t in batch["text"]], columns=names)
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
+    @F.pandas_udf(schema)
+    def scored(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([score(indicators(t, length)) for t in texts], columns=names)
 
-    return docs.select("doc_id", "text").mapInPandas(scored, f"doc_id long, {schema}")
+    return docs.select("doc_id", scored("text").alias("scored")).select("doc_id", "scored.*")

@@ -10,7 +10,9 @@ are compared more deeply than sparse ones, with one setting for all sizes.
 Documents with equal sets are one from the start.  Of the neighbours, those
 whose signatures differ too much are left out at once.  Each document is then
 confirmed against its closest candidates, which joins most groups, and the
-remaining candidates only where they would join two groups.
+remaining candidates only where they would join two groups.  In a dense region
+a document has more close neighbours than the forest shows it; so where it saw
+only a part of a group and found no link, it is compared with the whole group.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ ORDERS = 24
 PREFIX, SHARED, AHEAD = 8, 2, 4
 #: Closest candidates of each document that are confirmed first.
 CLOSEST = 2
+#: Bytes of text in a block of a group, when documents are compared with all of it.
+BLOCK = 1 << 20
 
 _MIX = np.random.default_rng(20240229).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
 _PLACES = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -69,18 +73,17 @@ def signature(found: np.ndarray) -> np.ndarray:
     return ((least * _PLACES[2]) >> np.uint64(48)).astype("<u2")
 
 
-def _sketches(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            found = shingles(text, words)
-            least = signature(found)
-            # Two sums over the whole set tell it from every other.
-            whole = np.array([found.sum(), (found * found).sum()], np.uint64)
-            # Two bits of each hash are enough to see how similar two signatures are.
-            pairs = np.packbits(np.unpackbits((least & 3).astype(np.uint8)[:, None], axis=1)[:, 6:])
-            rows.append((doc_id, len(found), whole.tobytes(), least.tobytes(), pairs.tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "whole", "least", "bits"])
+def _sketches(texts: pd.Series, words: int) -> pd.DataFrame:
+    rows = []
+    for text in texts:
+        found = shingles(text, words)
+        least = signature(found)
+        # Two sums over the whole set tell it from every other.
+        whole = np.array([found.sum(), (found * found).sum()], np.uint64)
+        # Two bits of each hash are enough to see how similar two signatures are.
+        pairs = np.packbits(np.unpackbits((least & 3).astype(np.uint8)[:, None], axis=1)[:, 6:])
+        rows.append((len(found), whole.tobytes(), least.tobytes(), pairs.tobytes()))
+    return pd.DataFrame(rows, columns=["n_shingles", "whole", "least", "bits"])
 
 
 def _neighbours(batches: Iterator[pd.DataFrame], at_least: float) -> Iterator[pd.DataFrame]:
@@ -123,6 +126,64 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     )
 
 
+def _half_seen(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, component_id): documents and the groups, not their own, of which they were compared with a part."""
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = pairs.select(F.inline(both).alias("doc_id", "other"))
+    sizes = groups.groupBy("component_id").agg(F.count("*").alias("members"))
+    seen = (
+        ends.join(groups.withColumnRenamed("doc_id", "other"), on="other")
+        .join(groups.withColumnRenamed("component_id", "own"), on="doc_id", how="left")
+        .where(F.coalesce("own", "doc_id") != F.col("component_id"))
+        .groupBy("doc_id", "component_id")
+        .agg(F.count("*").alias("seen"))
+    )
+    return seen.join(sizes, on="component_id").where("seen < members").select("doc_id", "component_id")
+
+
+def _ask_groups(asking: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the ``asking`` documents and any members of the groups they ask, one for each block.
+
+    Both sides are cut into blocks of about ``BLOCK`` bytes, so no task holds a whole group.
+    """
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, asks = [shingles(t, words) for t in rows["text"]], rows["asks"].to_numpy()
+        ids, sizes = rows["doc_id"].to_numpy(), np.array([len(s) for s in sets])
+        members = np.flatnonzero(~asks)
+        if not len(members):
+            return pd.DataFrame({"a": [], "b": []})
+        known = np.concatenate([sets[m] for m in members])
+        order = np.argsort(known, kind="stable")
+        known, owner = known[order], np.repeat(np.arange(len(members)), sizes[members])[order]
+        links = []
+        for i in np.flatnonzero(asks):
+            first, last = np.searchsorted(known, sets[i], "left"), np.searchsorted(known, sets[i], "right")
+            common = np.concatenate([owner[f:l] for f, l in zip(first, last, strict=True)])
+            both = np.bincount(common, minlength=len(members))
+            near = np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[members] - both))
+            links += [(ids[i], ids[members[m]]) for m in near[:1]]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    asked = groups.join(asking.select("component_id").distinct(), on="component_id", how="left_semi")
+    rows = (
+        asked.select("doc_id", "component_id", F.lit(False).alias("asks"))
+        .unionByName(asking.select("doc_id", "component_id", F.lit(True).alias("asks")))
+        .join(texts, on="doc_id")
+    )
+    size = lambda side: F.ceil(F.sum(F.when(side, F.octet_length("text")).otherwise(0)) / BLOCK).cast("int")
+    blocks = rows.groupBy("component_id").agg(size(F.col("asks")).alias("asking"), size(~F.col("asks")).alias("members"))
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("asks"), F.col("asking")).otherwise(F.col("members"))).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("asks"), F.col("members")).otherwise(F.col("asking")) - 1)
+    dealt = rows.join(blocks, on="component_id").select("*", own.alias("own"), F.explode(others).alias("other"))
+    pair = [F.when(F.col("asks"), F.col(x)).otherwise(F.col(y)) for x, y in (("own", "other"), ("other", "own"))]
+    return (
+        dealt.select("component_id", pair[0].alias("x"), pair[1].alias("y"), "doc_id", "asks", "text")
+        .groupBy("component_id", "x", "y")
+        .applyInPandas(linked, "a long, b long")
+    )
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """(doc_id, component_id) of all linked documents."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
@@ -135,15 +196,15 @@ def find_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     ``component_id`` is the smallest id that can be reached over links;
     ``kept`` says that it is the document's own.  NULL, empty and blank texts
     have no shingles and are linked with nothing.  Rows that share an id
-    stay or go together.
+    stay or go together; rows without an id all stay.
     """
     ship_library(docs.sparkSession)
-    sketches = checkpoint(
-        docs.select("doc_id", "text").mapInPandas(
-            lambda batches: _sketches(batches, words),
-            "doc_id long, n_shingles long, whole binary, least binary, bits binary",
-        )
-    )
+
+    @F.pandas_udf("n_shingles long, whole binary, least binary, bits binary")
+    def sketched(texts: pd.Series) -> pd.DataFrame:
+        return _sketches(texts, words)
+
+    sketches = checkpoint(docs.select("doc_id", sketched("text").alias("sketch")).select("doc_id", "sketch.*"))
     # Equal sets are one document, named after the smallest id, however many copies there are.
     full = sketches.where("n_shingles > 0")
     sets = full.groupBy("n_shingles", "whole").agg(F.min("doc_id").alias("first"))
@@ -179,15 +240,18 @@ def find_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
     more = _confirm(rest, texts, words, percent)
-    stars = groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
-    groups = _groups(checkpoint(stars.unionByName(more)))
+    stars = lambda: groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
+    groups = checkpoint(_groups(checkpoint(stars().unionByName(more))))
+
+    asking = checkpoint(_half_seen(pairs, groups))
+    groups = _groups(checkpoint(stars().unionByName(_ask_groups(asking, groups, texts, words, percent))))
 
     named = sets.join(groups.withColumnRenamed("doc_id", "first"), on="first", how="left").select(
         "n_shingles", "whole", F.coalesce("component_id", "first").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(named, on=["n_shingles", "whole"], how="left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
     )
 
 

@@ -20,8 +20,6 @@ import functools
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +35,7 @@ END = 1
 #: Most words whose ids a Python worker remembers; about 100 MB.
 REMEMBERED = 500_000
 
-PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
+PIECES = "array<struct<piece: int, start: long, length: int, ids_crc32: long>>"
 
 
 class WordTokenizer:
@@ -97,20 +95,17 @@ def tokenize(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> Data
     """
     ship_library(docs.sparkSession)
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = tokenizer_of(definition)
-        for batch in batches:
-            for at in range(0, len(batch), 100):
-                part = batch.iloc[at : at + 100]
-                rows = []
-                for doc_id, ids in zip(part["doc_id"], tokenizer([t or "" for t in part["text"]]), strict=True):
-                    ids += array("I", [END]).tobytes()
-                    for i, start in enumerate(range(0, len(ids) // 4, capacity)):
-                        own = ids[4 * start : 4 * (start + capacity)]
-                        rows.append((doc_id, i, start, len(own) // 4, zlib.crc32(own)))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+    @F.pandas_udf(PIECES)
+    def pieces(texts: pd.Series) -> pd.Series:
+        tokenizer, cut = tokenizer_of(definition), []
+        for at in range(0, len(texts), 100):
+            for ids in tokenizer([t or "" for t in texts.iloc[at : at + 100]]):
+                ids += array("I", [END]).tobytes()
+                parts = [(start, ids[4 * start : 4 * (start + capacity)]) for start in range(0, len(ids) // 4, capacity)]
+                cut.append([(i, start, len(own) // 4, zlib.crc32(own)) for i, (start, own) in enumerate(parts)])
+        return pd.Series(cut, dtype=object)
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
+    return docs.select("doc_id", pieces("text").alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
 def reduce_instance(counts: np.ndarray) -> list[tuple[int, list[int]]]:
@@ -241,18 +236,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         counts[row["length"]] = row["count"]
     steps = {name: column.to_numpy() for name, column in plan(counts).items()}
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            position = batch.pop("position").to_numpy()
-            step = np.searchsorted(steps["first"], position, side="right") - 1
-            turn = position - steps["first"][step]
-            each = steps["each"][step]
-            batch["sequence_id"] = steps["sequence"][step] + turn // each
-            batch["offset"] = steps["offset"][step] + turn % each * steps["length"][step]
-            yield batch
-
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(positions: pd.Series) -> pd.DataFrame:
+        position = positions.to_numpy()
+        step = np.searchsorted(steps["first"], position, side="right") - 1
+        turn = position - steps["first"][step]
+        each = steps["each"][step]
+        offset = steps["offset"][step] + turn % each * steps["length"][step]
+        return pd.DataFrame({"sequence_id": steps["sequence"][step] + turn // each, "offset": offset})
+
+    return ranked.select(*pieces.columns, place("position").alias("place")).select(*pieces.columns, "place.*")
 
 
 def read_definition(path: str | None = None) -> str:

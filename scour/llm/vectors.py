@@ -158,12 +158,13 @@ def find_near_vectors(vectors: DataFrame, in_range: float = COSINE) -> DataFrame
 
     Vectors of one label are linked if their cosine is ``in_range`` or more.
     ``component_id`` is the smallest id that can be reached over links;
-    ``kept`` says that it is the vector's own.  Vectors without a label,
+    ``kept`` says that it is the vector's own.  Vectors without an id or label,
     NULL, zero, or with NULL or non-finite numbers are linked with nothing.
     Vectors of different length are never compared.
     """
     ship_library(vectors.sparkSession)
-    given = vectors.select("vec_id", "label", F.col("embedding").cast("array<float>").alias("vector"))
+    label = F.when(F.col("vec_id").isNotNull(), F.col("label")).alias("label")
+    given = vectors.select("vec_id", label, F.col("embedding").cast("array<float>").alias("vector"))
     valid = given.where(usable(F.col("vector"), F.col("label")))
     # Equal vectors are one place of the graph, however many copies there are.
     places = checkpoint(valid.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
@@ -208,7 +209,7 @@ def find_near_vectors(vectors: DataFrame, in_range: float = COSINE) -> DataFrame
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
     )
 
 

@@ -86,6 +86,21 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark):
     assert near.drop_near_copies(docs.where("false")).isEmpty()
 
 
+def test_documents_are_compared_with_whole_groups(spark, monkeypatch):
+    # Made-up words: all documents differ from document 0 in three words, each in others, so they are close to it alone.
+    def changed(i):
+        return " ".join(f"new{i}" if i and at % 60 == 5 * i and at < 180 else f"w{at}" for at in range(200))
+
+    texts = spark.createDataFrame([(i, changed(i)) for i in range(12)], "doc_id long, text string")
+    groups = spark.range(11).selectExpr("id doc_id", "0L component_id")
+    seen = spark.createDataFrame([(11, 5), (11, 7), (3, 2)], "a long, b long")
+    asking = near._half_seen(seen, groups)
+    assert [tuple(r) for r in asking.collect()] == [(11, 0)]
+    for size in (1 << 20, 3000):
+        monkeypatch.setattr(near, "BLOCK", size)
+        assert [tuple(r) for r in near._ask_groups(asking, groups, texts, 5, 80).collect()] == [(11, 0)]
+
+
 def fewest(lengths, room):
     """The fewest sequences for a handful of lengths, by trying every place for each."""
     best = len(lengths)

@@ -29,10 +29,9 @@ def test_suffix_taken_by_another_name_skips_to_next_free():
     assert sorted(out[:2]) == ["a_b_1", "a_b_2"]
 
 
-def test_ten_way_collision_all_distinct():
-    raw = ["Col X", "col-x", "COL X", "col.x", "col  x", "col x", "col/x", "col?x", "Col_X", "col__x"]
-    out = resolve_names(raw)
-    assert len(set(out)) == len(out)
+def test_suffixes_pass_nine():
+    raw = [f"{'Bldg' if n % 2 else 'bldg'}{'-' * (n // 2 + 1)}Height" for n in range(12)]
+    assert sorted(resolve_names(raw)) == sorted(f"bldg_height_{n}" for n in range(12))
 
 
 def test_idempotent():
@@ -42,16 +41,13 @@ def test_idempotent():
 
 
 def test_dataframe_rename_by_position_keeps_case_variants_apart(spark):
-    df = spark.createDataFrame([(1, 2, True)], "`A` int, `a` int, ` is_customer? ` boolean")
+    df = spark.createDataFrame([(7.5, "R-2", None)], "`Zoning` double, `zoning` string, `Lot Sq. Ft.` date")
     out, mapping = standardize_names(df)
-    assert out.columns == ["a_0", "a_1", "is_customer"]
-    row = out.collect()[0]
-    assert (row["a_0"], row["a_1"], row["is_customer"]) == (1, 2, True)
-    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "int", "boolean"]
+    assert out.dtypes == [("zoning_0", "double"), ("zoning_1", "string"), ("lot_sq_ft", "date")]
+    assert tuple(out.first()) == (7.5, "R-2", None)
 
 
 def test_rename_empty_table(spark):
-    df = spark.createDataFrame([], "`First Name` string, `Age_in_Years` int")
+    df = spark.createDataFrame([], "`Plan #` string, `Inspector/Crew` int")
     out, _ = standardize_names(df)
-    assert out.columns == ["first_name", "age_in_years"]
-    assert out.count() == 0
+    assert out.columns == ["plan", "inspector_crew"] and out.isEmpty()

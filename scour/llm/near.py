@@ -169,19 +169,17 @@ def _ask_groups(asking: DataFrame, groups: DataFrame, texts: DataFrame, words: i
     rows = (
         asked.select("doc_id", "component_id", F.lit(False).alias("asks"))
         .unionByName(asking.select("doc_id", "component_id", F.lit(True).alias("asks")))
-        .join(texts, on="doc_id")
+        .join(texts.select("doc_id", F.octet_length("text").alias("bytes")), on="doc_id")
     )
-    size = lambda side: F.ceil(F.sum(F.when(side, F.octet_length("text")).otherwise(0)) / BLOCK).cast("int")
+    size = lambda side: F.ceil(F.sum(F.when(side, F.col("bytes")).otherwise(0)) / BLOCK).cast("int")
     blocks = rows.groupBy("component_id").agg(size(F.col("asks")).alias("asking"), size(~F.col("asks")).alias("members"))
     own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("asks"), F.col("asking")).otherwise(F.col("members"))).cast("int")
     others = F.sequence(F.lit(0), F.when(F.col("asks"), F.col("members")).otherwise(F.col("asking")) - 1)
     dealt = rows.join(blocks, on="component_id").select("*", own.alias("own"), F.explode(others).alias("other"))
-    pair = [F.when(F.col("asks"), F.col(x)).otherwise(F.col(y)) for x, y in (("own", "other"), ("other", "own"))]
-    return (
-        dealt.select("component_id", pair[0].alias("x"), pair[1].alias("y"), "doc_id", "asks", "text")
-        .groupBy("component_id", "x", "y")
-        .applyInPandas(linked, "a long, b long")
-    )
+    # One key for group and blocks, as Spark would otherwise leave all blocks of a group in the task that has the group.
+    two = F.when(F.col("asks"), F.concat_ws("/", "other", "own")).otherwise(F.concat_ws("/", "own", "other"))
+    keyed = dealt.select("doc_id", "asks", F.concat_ws("/", "component_id", two).alias("blocks"))
+    return keyed.join(texts, on="doc_id").groupBy("blocks").applyInPandas(linked, "a long, b long")
 
 
 def _groups(links: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def tokenize(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> Data
                 cut.append([(i, start, len(own) // 4, zlib.crc32(own)) for i, (start, own) in enumerate(parts)])
         return pd.Series(cut, dtype=object)
 
-    return docs.select("doc_id", pieces("text").alias("pieces")).select("doc_id", F.inline("pieces"))
+    # Each document has a piece. The plain inline would test for that first, and tokenize every text twice.
+    return docs.select("doc_id", pieces("text").alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
 def reduce_instance(counts: np.ndarray) -> list[tuple[int, list[int]]]:

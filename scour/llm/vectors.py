@@ -112,8 +112,22 @@ def _reach(similar: np.ndarray, edges: list[np.ndarray], start: int, in_range: f
     return found[similar[found] >= in_range]
 
 
+def _stars(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Links (a, b) from each id to the smallest one that it reaches over ``linked``, a square of truth values."""
+    order = np.argsort(ids, kind="stable")
+    ids, linked = ids[order], (linked | linked.T)[np.ix_(order, order)]
+    np.fill_diagonal(linked, True)
+    least, before = linked.argmax(axis=1), None
+    while before is None or (least != before).any():
+        before = least
+        least = np.where(linked, least, len(ids)).min(axis=1)
+        least = least[least]
+    a = np.flatnonzero(ids[least] < ids)
+    return pd.DataFrame({"a": ids[a], "b": ids[least[a]]})
+
+
 def _search(shard: pd.DataFrame, in_range: float) -> pd.DataFrame:
-    """For each vector of a shard, the smallest id in range that the search finds, if it is not its own."""
+    """For each vector of a shard, the smallest id that it reaches over the links that the search finds."""
     unit, ids = _unit(shard["vector"]), shard["vec_id"].to_numpy()
     place_of = {v: i for i, v in enumerate(ids)}
     edges = [[place_of[v] for v in found if v in place_of] for found in shard["edges"]]
@@ -122,17 +136,14 @@ def _search(shard: pd.DataFrame, in_range: float) -> pd.DataFrame:
             edges[other].append(i)
     middle = int(np.argmax(unit @ unit.mean(axis=0)))
     similar = unit @ unit.T
-    links = []
+    linked = np.zeros(similar.shape, bool)
     for i in range(len(ids)):
         found = _reach(similar[i], edges, middle, in_range)
         if i not in found:
             # The search went astray, as it should have met the vector itself.
             found = _reach(similar[i], edges, i, in_range)
-        least = ids[found].min(initial=ids[i])
-        if least < ids[i]:
-            links.append((ids[i], least))
-        links += [(other, ids[i]) for other in ids[found] if other > ids[i] and least == ids[i]]
-    return pd.DataFrame(links, columns=["a", "b"])
+        linked[i, found] = True
+    return _stars(ids, linked)
 
 
 def _count(key: tuple, block: pd.DataFrame, in_range: float) -> pd.DataFrame:

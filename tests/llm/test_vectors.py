@@ -27,3 +27,16 @@ def test_links_match_a_comparison_of_all_pairs(spark):
     assert 0.98 <= recall <= 1 and vectors.audit(given, result) >= 0.98
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in [*range(5000, 5005), 6000])
     assert vectors.find_near_vectors(given.where("false")).isEmpty()
+
+
+def test_chains_stay_whole_whatever_the_order_of_their_ids(spark):
+    # Twenty degrees from one vector to the next: only direct neighbours are in range.
+    chains = [[1, 5, 6, 2], [17, 11, 19, 12, 18, 10, 16], [23, 21, 24, 20, 22]]
+    rows = []
+    for label, chain in enumerate(chains):
+        rows += [(v, [float(np.cos(i * np.pi / 9)), float(np.sin(i * np.pi / 9))], label) for i, v in enumerate(chain)]
+    given = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.find_near_vectors(given).collect()}
+    for chain in chains:
+        for i, v in enumerate(chain):
+            assert found[v] == (1 if i in (0, len(chain) - 1) else 2, min(chain), v == min(chain))

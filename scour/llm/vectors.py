@@ -1,18 +1,18 @@
-"""Near-duplicate embeddings by a graph that is built in overlapping shards.
+"""Near-duplicate embeddings, compared within overlapping shards.
 
 The vectors of a label are cut into shards of bounded size around pivots, each
-vector going to its two closest pivots.  Every shard gets a graph with robustly
-pruned edges (Subramanya et al., "DiskANN", NeurIPS 2019).  A vector's edges
-from all its shards are united, and a greedy search from the shard's medoid
-leads to each vector's surroundings, from where it expands as long as it stays
-in range.  The links it confirms form groups; within a group all members are
-compared exactly, in blocks, which gives the number of links.
+vector going to its two closest pivots.  Two vectors in range of each other can
+still be parted by a cut, about one pair in twenty at the very limit.  So a
+label that needs cuts is cut several times, around other pivots each time, and
+a pair is lost only if every one of these independent cuts parts it.
+
+Within a shard all vectors are compared.  The links form groups; within a
+group all members are compared once more, in blocks, which gives the number of
+links.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,12 +28,8 @@ COSINE = 0.93
 SHARD = 500
 #: A larger shard is cut around this many of its vectors.
 PIVOTS = 16
-#: Most edges of a vector in one shard, chosen from so many closest vectors.
-EDGES, CLOSEST = 16, 64
-#: An edge is left out if another one leads this much closer to its end.
-DETOUR = 1.2
-#: Vectors that the greedy search keeps in view, and how far out of range the expansion still follows edges.
-VIEW, MARGIN = 8, 0.1
+#: Independent cuts of a label.  Of random pairs with a cosine of 0.93 to 0.95, one cut parts about 5%, so all of them part 6 in a million.
+CUTS = 4
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -48,68 +44,35 @@ def _cut(rows: DataFrame) -> DataFrame:
 
     def nearest(batches):
         for batch in batches:
-            shards = []
-            for vector, pivots in zip(_unit(batch["vector"]), batch.pop("pivots"), strict=True):
-                shards.append(np.argsort(-(_unit(pd.Series(list(pivots))) @ vector), kind="stable")[:2])
-            batch["shard"] = [[f"{s}.{i}" for i in near] for s, near in zip(batch["shard"], shards, strict=True)]
+            unit, given = _unit(batch["vector"]), batch.pop("pivots")
+            shards = np.empty(len(batch), object)
+            for shard, at in batch.groupby("shard").indices.items():
+                # All rows of a shard have the same pivots, those of one cut after those of another.
+                pivots = _unit(pd.Series(list(given.iloc[at[0]].reshape(-1, unit[at[0]].size))))
+                similar = unit[at] @ pivots.T
+                near = [c + np.argsort(-similar[:, c : c + PIVOTS], axis=1, kind="stable")[:, :2] for c in range(0, len(pivots), PIVOTS)]
+                for i, found in zip(at, np.hstack(near), strict=True):
+                    shards[i] = [f"{shard}.{pivot}" for pivot in found]
+            batch["shard"] = shards
             yield batch
 
-    done = None
+    done, cuts = None, CUTS
     while True:
         sizes = rows.groupBy("shard").count()
         small = rows.join(sizes.where(F.col("count") <= SHARD).select("shard"), on="shard", how="left_semi")
         done = small if done is None else done.unionByName(small)
         large = sizes.where(F.col("count") > SHARD).select("shard")
         if large.isEmpty():
-            return done.distinct()
+            return done
         rest = rows.join(large, on="shard", how="left_semi")
         # Only a few rows of each shard pass the limit, on every task before the shuffle already.
         drawn = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("vec_id", "shard"), "vec_id"))
-        pivots = rest.withColumn("drawn", drawn).where(F.col("drawn") <= PIVOTS)
-        pivots = pivots.groupBy("shard").agg(F.collect_list("vector").alias("pivots"))
-        near = rest.join(pivots, on="shard").select("shard", "vec_id", "vector", "pivots")
+        pivots = rest.withColumn("drawn", drawn).where(F.col("drawn") <= PIVOTS * cuts)
+        pivots = pivots.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("drawn", "vector")))["vector"].alias("pivots"))
+        near = rest.join(pivots.select("shard", F.flatten("pivots").alias("pivots")), on="shard")
+        near = near.select("shard", "vec_id", "vector", "pivots")
         near = near.mapInPandas(nearest, "shard array<string>, vec_id long, vector array<float>")
-        rows = checkpoint(near.select(F.explode("shard").alias("shard"), "vec_id", "vector"))
-
-
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    """The edges of each vector of a shard, robustly pruned."""
-    unit, ids = _unit(shard["vector"]), shard["vec_id"].to_numpy()
-    similar = unit @ unit.T
-    np.fill_diagonal(similar, -2)
-    count = min(CLOSEST, len(ids) - 1)
-    edges = []
-    for i in range(len(ids)):
-        near = np.argpartition(-similar[i], count - 1)[:count] if count else np.zeros(0, int)
-        near = near[np.argsort(-similar[i, near], kind="stable")]
-        chosen = []
-        while len(near) and len(chosen) < EDGES:
-            first, near = near[0], near[1:]
-            chosen.append(ids[first])
-            # Squared distances between unit vectors are 2 - 2 * cosine.
-            near = near[DETOUR**2 * (1 - similar[first, near]) > 1 - similar[i, near]]
-        edges.append(chosen)
-    return pd.DataFrame({"vec_id": ids, "edges": edges})
-
-
-def _reach(similar: np.ndarray, edges: list[np.ndarray], start: int, in_range: float) -> np.ndarray:
-    """Places in range of a query, given its similarity to all places, found along edges from ``start``."""
-    seen, view = {start}, [(-similar[start], start)]
-    best = [similar[start]]
-    while view:
-        value, place = heapq.heappop(view)
-        # Beyond the closest few, only places near the range are worth expanding.
-        if -value < best[0] and len(best) >= VIEW and -value < in_range - MARGIN:
-            break
-        for other in edges[place]:
-            if other not in seen:
-                seen.add(other)
-                heapq.heappush(view, (-similar[other], other))
-                heapq.heappush(best, similar[other])
-                if len(best) > VIEW:
-                    heapq.heappop(best)
-    found = np.fromiter(seen, int)
-    return found[similar[found] >= in_range]
+        rows, cuts = checkpoint(near.select(F.explode("shard").alias("shard"), "vec_id", "vector")), 1
 
 
 def _stars(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
@@ -126,24 +89,10 @@ def _stars(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[a], "b": ids[least[a]]})
 
 
-def _search(shard: pd.DataFrame, in_range: float) -> pd.DataFrame:
-    """For each vector of a shard, the smallest id that it reaches over the links that the search finds."""
-    unit, ids = _unit(shard["vector"]), shard["vec_id"].to_numpy()
-    place_of = {v: i for i, v in enumerate(ids)}
-    edges = [[place_of[v] for v in found if v in place_of] for found in shard["edges"]]
-    for i, found in enumerate([list(e) for e in edges]):
-        for other in found:
-            edges[other].append(i)
-    middle = int(np.argmax(unit @ unit.mean(axis=0)))
-    similar = unit @ unit.T
-    linked = np.zeros(similar.shape, bool)
-    for i in range(len(ids)):
-        found = _reach(similar[i], edges, middle, in_range)
-        if i not in found:
-            # The search went astray, as it should have met the vector itself.
-            found = _reach(similar[i], edges, i, in_range)
-        linked[i, found] = True
-    return _stars(ids, linked)
+def _compare(shard: pd.DataFrame, in_range: float) -> pd.DataFrame:
+    """For each vector of a shard, the smallest id that it reaches over links in the shard."""
+    unit = _unit(shard["vector"])
+    return _stars(shard["vec_id"].to_numpy(), unit @ unit.T >= in_range)
 
 
 def _count(key: tuple, block: pd.DataFrame, in_range: float) -> pd.DataFrame:
@@ -177,19 +126,12 @@ def find_near_vectors(vectors: DataFrame, in_range: float = COSINE) -> DataFrame
     label = F.when(F.col("vec_id").isNotNull(), F.col("label")).alias("label")
     given = vectors.select("vec_id", label, F.col("embedding").cast("array<float>").alias("vector"))
     valid = given.where(usable(F.col("vector"), F.col("label")))
-    # Equal vectors are one place of the graph, however many copies there are.
+    # Equal vectors are compared as one, however many copies there are.
     places = checkpoint(valid.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
     whole = F.concat_ws("/", F.col("label").cast("string"), F.size("vector").cast("string"))
-    shards = checkpoint(_cut(places.select(whole.alias("shard"), F.col("first").alias("vec_id"), "vector")))
-
-    built = shards.groupBy("shard").applyInPandas(_build, "vec_id long, edges array<long>")
-    # A vector has a bounded number of edges in each of its few shards.
-    united = built.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
+    shards = _cut(places.select(whole.alias("shard"), F.col("first").alias("vec_id"), "vector"))
     links = checkpoint(
-        shards.join(united, on="vec_id")
-        .groupBy("shard")
-        .applyInPandas(lambda shard: _search(shard, in_range), "a long, b long")
-        .distinct()
+        shards.groupBy("shard").applyInPandas(lambda shard: _compare(shard, in_range), "a long, b long").distinct()
     )
     ends = links.select(F.explode(F.array("a", "b")).alias("first"))
     groups = checkpoint(connected_components(ends, links, node="first"))
@@ -227,7 +169,7 @@ def find_near_vectors(vectors: DataFrame, in_range: float = COSINE) -> DataFrame
 def audit(vectors: DataFrame, found: DataFrame, sample: int = 100, in_range: float = COSINE) -> float:
     """Share of the links of ``sample`` vectors, drawn by a hash, that ``found`` counts.
 
-    Compares the sample with every vector of the same label, without the graph.
+    Compares the sample with every vector of the same label, without the shards.
     """
     valid = vectors.where(usable(F.col("embedding"), F.col("label"))).select("vec_id", "label", "embedding")
     drawn = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)

@@ -1,6 +1,7 @@
 """Near-duplicate embeddings against a comparison of all pairs, on vectors made up for the test."""
 
 import numpy as np
+import pandas as pd
 
 from scour.llm import vectors
 
@@ -40,3 +41,19 @@ def test_chains_stay_whole_whatever_the_order_of_their_ids(spark):
     for chain in chains:
         for i, v in enumerate(chain):
             assert found[v] == (1 if i in (0, len(chain) - 1) else 2, min(chain), v == min(chain))
+
+
+def test_pairs_at_the_limit_survive_several_levels_of_cuts(spark):
+    draw = np.random.default_rng(5)
+    one = draw.normal(size=(4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away = draw.normal(size=one.shape)
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = draw.uniform(0.931, 0.95, size=(4000, 1))
+    other = cosine * one + np.sqrt(1 - cosine**2) * away
+    rows = pd.DataFrame({"vec_id": range(8000), "embedding": [*one.tolist(), *other.tolist()], "label": 0})
+    given = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    result = vectors.find_near_vectors(given).cache()
+    assert result.where("n_links = 1").count() >= 7996
+    assert vectors.audit(given, result, sample=200) >= 0.99

@@ -13,6 +13,8 @@ confirmed against its closest candidates, which joins most groups, and the
 remaining candidates only where they would join two groups.  In a dense region
 a document has more close neighbours than the forest shows it; so where it saw
 only a part of a group and found no link, it is compared with the whole group.
+A region of similar documents, such as the pages of one template, is compared
+as a whole too, as a few real copies can be far apart among the others.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ HASHES = 128
 #: 4 hashes in 3 of a million cases, and one of 6 hashes in 7 of 10,000.
 ORDERS = 24
 #: Hashes in a prefix, the fewest that neighbours must share, and how many neighbours a document looks ahead.
-PREFIX, SHARED, AHEAD = 8, 2, 4
+PREFIX, SHARED, AHEAD = 16, 2, 4
 #: Closest candidates of each document that are confirmed first.
 CLOSEST = 2
 #: Bytes of text in a block of a group, when documents are compared with all of it.
@@ -141,8 +143,22 @@ def _half_seen(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return seen.join(sizes, on="component_id").where("seen < members").select("doc_id", "component_id")
 
 
+def _unsettled(pairs: DataFrame, regions: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, component_id): documents and their regions, where not all pairs of a region were compared.
+
+    The largest group of a region does not ask, as every link that is missing has an end outside of it.
+    """
+    compared = pairs.join(regions, pairs["a"] == regions["doc_id"]).groupBy("component_id").agg(F.count("*").alias("compared"))
+    own = groups.select("doc_id", F.col("component_id").alias("own"))
+    members = regions.join(own, on="doc_id", how="left").withColumn("own", F.coalesce("own", "doc_id"))
+    sizes = members.groupBy("component_id", "own").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("component_id").agg(F.max(F.struct("size", "own"))["own"].alias("largest"), F.sum("size").alias("all"))
+    partly = largest.join(compared, on="component_id").where("2 * compared < all * (all - 1)")
+    return members.join(partly, on="component_id").where("own != largest").select("doc_id", "component_id")
+
+
 def _ask_groups(asking: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between the ``asking`` documents and any members of the groups they ask, one for each block.
+    """Links (a, b) between the ``asking`` documents and members of the groups they ask, as few as join them.
 
     Both sides are cut into blocks of about ``BLOCK`` bytes, so no task holds a whole group.
     """
@@ -156,13 +172,16 @@ def _ask_groups(asking: DataFrame, groups: DataFrame, texts: DataFrame, words: i
         known = np.concatenate([sets[m] for m in members])
         order = np.argsort(known, kind="stable")
         known, owner = known[order], np.repeat(np.arange(len(members)), sizes[members])[order]
-        links = []
+        links, joined = [], np.unique(ids, return_inverse=True)[1]
         for i in np.flatnonzero(asks):
             first, last = np.searchsorted(known, sets[i], "left"), np.searchsorted(known, sets[i], "right")
             common = np.concatenate([owner[f:l] for f, l in zip(first, last, strict=True)])
             both = np.bincount(common, minlength=len(members))
             near = np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[members] - both))
-            links += [(ids[i], ids[members[m]]) for m in near[:1]]
+            # One link to each group that this block does not join to the document yet.
+            others, at = np.unique(joined[members[near]], return_index=True)
+            links += [(ids[i], ids[members[near[m]]]) for other, m in zip(others, at, strict=True) if other != joined[i]]
+            joined[np.isin(joined, others)] = joined[i]
         return pd.DataFrame(links, columns=["a", "b"])
 
     asked = groups.join(asking.select("component_id").distinct(), on="component_id", how="left_semi")
@@ -242,7 +261,11 @@ def find_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     groups = checkpoint(_groups(checkpoint(stars().unionByName(more))))
 
     asking = checkpoint(_half_seen(pairs, groups))
-    groups = _groups(checkpoint(stars().unionByName(_ask_groups(asking, groups, texts, words, percent))))
+    groups = checkpoint(_groups(checkpoint(stars().unionByName(_ask_groups(asking, groups, texts, words, percent)))))
+
+    regions = checkpoint(_groups(pairs))
+    asking = checkpoint(_unsettled(pairs, regions, groups))
+    groups = _groups(checkpoint(stars().unionByName(_ask_groups(asking, regions, texts, words, percent))))
 
     named = sets.join(groups.withColumnRenamed("doc_id", "first"), on="first", how="left").select(
         "n_shingles", "whole", F.coalesce("component_id", "first").alias("component_id")

@@ -101,6 +101,18 @@ def test_documents_are_compared_with_whole_groups(spark, monkeypatch):
         assert [tuple(r) for r in near._ask_groups(asking, groups, texts, 5, 80).collect()] == [(11, 0)]
 
 
+def test_copies_are_found_among_many_pages_of_one_template(spark):
+    # Made-up pages: two of them share 78% of their shingles, all from the template; a page and its copy share 82%.
+    def page(i, own):
+        return " ".join([f"w{at}" for at in range(160)] + [f"page{i}at{at}" for at in range(4)] + [f"{own}at{at}" for at in range(18)])
+
+    texts = [page(i, f"first{i}") for i in range(1500)] + [page(i, f"second{i}") for i in range(0, 1500, 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near.find_near_copies(docs).collect()}
+    assert [found[i] for i in range(1500)] == list(range(1500))
+    assert [found[1500 + i] for i in range(30)] == list(range(0, 1500, 50))
+
+
 def fewest(lengths, room):
     """The fewest sequences for a handful of lengths, by trying every place for each."""
     best = len(lengths)

@@ -7,16 +7,19 @@ columns are the standardized names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import resolve_names
 from ..operators.versions import latest_record_versions, upsert_latest
 from ..plans.clean import clean_table
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources import extracts as ex
 from ..sources.csv import write_report
 from ..sources.inference import infer_types
+from ..sources.records import file_headers, parse_records, read_records
 from ..sources.tables import read_table
 from .permits import permits, rule_set
 
@@ -60,27 +63,16 @@ def schema_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _record_ids(recs: DataFrame, maps: DataFrame) -> DataFrame:
-    names = maps.groupBy("file_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "standardized_name"))), lambda s: s["standardized_name"]).alias(
-            "names"
-        )
-    )
-    return recs.join(names, on="file_id").select(
-        "file_id", F.try_element_at(F.map_from_arrays("names", "fields"), F.lit("record_id")).alias("record_id")
-    )
-
-
 def source_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract: records, malformed records, blank lines and distinct record ids of good records."""
     files = source_files(spark, data_dir)
     summary = ex.file_summaries(files)
-    recs = ex.parse_extracts(files)
+    names = ex.column_names(ex.header_name_maps(ex.headers(files)))
+    recs = ex.parse_extracts(files.join(names, on="file_id"), carried=("names",))
+    record_id = F.try_element_at(F.map_from_arrays("names", "fields"), F.lit("record_id"))
     malformed = recs.where(~F.col("well_formed")).groupBy("file_id").agg(F.count(F.lit(1)).alias("malformed"))
     ids = (
-        _record_ids(recs.where("well_formed"), ex.header_name_maps(ex.headers(files)))
-        .groupBy("file_id")
-        .agg(F.count_distinct("record_id").alias("distinct_record_ids"))
+        recs.where("well_formed").groupBy("file_id").agg(F.count_distinct(record_id).alias("distinct_record_ids"))
     )
     return (
         files.select("file_id", "file_name")
@@ -104,27 +96,46 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(recs: DataFrame) -> DataFrame:
     """(file_id, record_no, header, fields) with fields padded with NULL or cut to the header's width."""
-    recs = ex.parse_extracts(files)
     fields = F.transform(F.sequence(F.lit(1), F.size("header")), lambda i: F.try_element_at(F.col("fields"), i))
     return recs.select("file_id", "record_no", "header", fields.alias("fields"))
 
 
-def unified_columns(spark: SparkSession, data_dir: str, files: DataFrame) -> list[str]:
+def read_extract_files(spark: SparkSession, folder: str, id_of: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """The records of all CSV files in a folder, large files by many tasks, and the name map of each file.
+
+    ``id_of`` turns a file's path into its identifier.
+    """
+    records = stored(read_records(spark, folder), "csv-records")
+    headers = file_headers(records).withColumn("file_id", id_of(F.col("file")))
+    raw = headers.select("file_id", F.posexplode("header").alias("position", "raw_name"))
+    maps = ex.header_name_maps(raw.withColumn("position", F.col("position") + 1))
+    return parse_records(records, headers.join(ex.column_names(maps), on="file_id")), maps
+
+
+def unified_columns(spark: SparkSession, data_dir: str, maps: DataFrame) -> list[str]:
     """Output columns of a unified table: the permit table's columns, then other header names found."""
     base = [*permits(spark, data_dir).columns, *EXTRACT_COLUMNS]
-    found = [r[0] for r in ex.header_name_maps(ex.headers(files)).select("standardized_name").distinct().collect()]
+    found = [r[0] for r in maps.select("standardized_name").distinct().collect()]
     return base + sorted(n for n in found if n not in set(base))
 
 
-def unify_source_files(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+def unify_source_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, id_of: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """All well-formed records of all extracts in one table of standardized text columns.
 
-    Records with a wrong number of fields are written to a quarantine table.
+    The extracts are the CSV files of ``folder``, or else the texts in the
+    table ``source_files``.  Records with a wrong number of fields are written
+    to a quarantine table.
     """
-    files = source_files(spark, data_dir) if files is None else files
-    unified, malformed = ex.unify_extracts(files, unified_columns(spark, data_dir, files))
+    if folder is None:
+        files = source_files(spark, data_dir)
+        unified, malformed = ex.unify_extracts(files, unified_columns(spark, data_dir, ex.header_name_maps(ex.headers(files))))
+    else:
+        records, maps = read_extract_files(spark, folder, id_of)
+        unified, malformed = ex.unify_records(records, unified_columns(spark, data_dir, maps))
     malformed.write.parquet(scratch_path(spark, "malformed-records"))
     return unified
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.audit import CleaningAudit, flatten_summary
+from .records import read_records
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -25,29 +27,26 @@ _CSV_OPTIONS = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A CSV folder or file with a header; quoted fields may hold commas, line breaks and ``""``.
 
     With ``schema`` the columns get those types and no inference pass is made;
     they are matched with the header by name, so a file may order them
     differently.  Columns that the file lacks are left out, and those that
-    the schema lacks are text.  Without a schema every value is text.  ``multi_line`` must stay on when quoted
-    fields can hold line breaks (each file is then read by one task).  A
+    the schema lacks are text.  Without a schema every value is text.  All
+    files have the same header.  One large file is read by many tasks.  A
     missing path raises an error naming it.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE")
-    if schema is None:
-        return reader.csv(path)
-    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = reader.csv(path).columns
+    header = spark.read.options(**_CSV_OPTIONS, multiLine="true").csv(path).columns
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema or T.StructType()
     if not header:
-        return reader.schema(declared).csv(path)
+        return spark.createDataFrame([], declared)
     types = {f.name: f.dataType for f in declared.fields}
-    found = reader.schema(T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])).csv(path)
+    fields = ", ".join(f"`{c.replace('`', '``')}` {types.get(c, T.StringType()).simpleString()}" for c in header)
+    records = read_records(spark, path).where("record_no > 0")
+    found = records.select(F.from_csv("raw_text", fields, {**_CSV_OPTIONS, "multiLine": "true"}).alias("record"))
     ordered = [c for c in types if c in header] + [c for c in header if c not in types]
-    return found.select(*[f"`{c}`" for c in ordered])
+    return found.select(*[F.col("record")[c].alias(c) for c in ordered])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -28,9 +28,9 @@ _FIELD = '"(?:[^"]++|"")*+"?[^,\\r\\n]*+|[^,\\r\\n]*+'
 RECORD_PATTERN = f"((?:{_FIELD})(?:,(?:{_FIELD}))*+)(?:\\r\\n|\\n|\\r|\\z)"
 # Fields of one record, found left to right in the record with a comma put in
 # front, so that every match is non-empty (an empty match would make the
-# matcher skip the next character).
-FIELD_PATTERN = f",({_FIELD})"
-_UNQUOTE = '^"((?:[^"]++|"")*+)"?(.*)$'
+# matcher skip the next character).  A record on its own can hold a CR anywhere.
+FIELD_PATTERN = ',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+_UNQUOTE = '(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 BOM = "﻿"
 
 
@@ -42,7 +42,7 @@ def _records(content: Column) -> Column:
     return F.slice(recs, 1, F.size(recs) - 1)
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column | str) -> Column:
     """Field values of one record, quoting removed, empty unquoted fields as NULL."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
@@ -57,23 +57,27 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def parse_extracts(files: DataFrame, id_col: str = "file_id", content_col: str = "content") -> DataFrame:
-    """One row per non-blank record of every file.
+def parse_extracts(
+    files: DataFrame, id_col: str = "file_id", content_col: str = "content", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per non-blank record of every file, with the ``carried`` columns of its file.
 
     Columns: ``id_col``, ``record_no`` (from 1, blank lines skipped, malformed
     records counted), ``header`` (header names as written), ``fields`` (the
     record's values), ``raw_text`` (the record as in the file, without its line
     end) and ``well_formed`` (as many fields as the header).
     """
-    recs = files.select(F.col(id_col), _records(F.col(content_col)).alias("__recs"))
+    recs = files.select(F.col(id_col), *carried, _records(F.col(content_col)).alias("__recs"))
     body = recs.select(
         id_col,
+        *carried,
         split_fields(F.try_element_at("__recs", F.lit(1))).alias("header"),
         F.filter(F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0))), lambda r: r != "").alias("__body"),
     ).where(F.col("header").isNotNull())
-    rows = body.select(id_col, "header", F.posexplode("__body").alias("__pos", "raw_text"))
+    rows = body.select(id_col, *carried, "header", F.posexplode("__body").alias("__pos", "raw_text"))
     return rows.select(
         id_col,
+        *carried,
         (F.col("__pos") + 1).cast("int").alias("record_no"),
         "header",
         split_fields(F.col("raw_text")).alias("fields"),
@@ -109,15 +113,6 @@ def headers(files: DataFrame, id_col: str = "file_id", content_col: str = "conte
     )
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of ``folder`` as one row: (file_name, content).  A missing folder is an error."""
-    return (
-        spark.read.text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
-    )
-
-
-
 def header_name_maps(hdrs: DataFrame, id_col: str = "file_id") -> DataFrame:
     """Standardized names per file, collisions inside one header told apart.
 
@@ -150,25 +145,24 @@ def standardized_name_column(raw: Column) -> Column:
     return _std(raw)
 
 
-def unify_extracts(files: DataFrame, columns: list[str], id_col: str = "file_id") -> tuple[DataFrame, DataFrame]:
-    """Well-formed records of all files with header names standardized, and the malformed ones.
+def column_names(maps: DataFrame, id_col: str = "file_id") -> DataFrame:
+    """(id, names): the standardized names of each file's columns, in order, from :func:`header_name_maps`."""
+    ordered = F.array_sort(F.collect_list(F.struct("position", "standardized_name")))
+    return maps.groupBy(id_col).agg(ordered["standardized_name"].alias("names"))
+
+
+def unify_records(records: DataFrame, columns: list[str], id_col: str = "file_id") -> tuple[DataFrame, DataFrame]:
+    """Well-formed records under the standardized ``names`` of their file's columns, and the malformed ones.
 
     Returns (unified, quarantine).  ``unified`` has ``id_col``, ``record_no``
     and one text column per name in ``columns`` (NULL where a file lacks the
     column); ``quarantine`` has the records whose field count differs from
     their header's.
     """
-    recs = parse_extracts(files, id_col)
-    maps = header_name_maps(headers(files, id_col), id_col)
-    names = maps.groupBy(id_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "standardized_name"))), lambda s: s["standardized_name"]).alias(
-            "__names"
-        )
-    )
-    good = recs.where("well_formed").join(names, on=id_col)
-    by_name = F.map_from_arrays(F.col("__names"), F.col("fields"))
+    by_name = F.map_from_arrays(F.col("names"), F.col("fields"))
+    good = records.where("well_formed")
     unified = good.select(id_col, "record_no", *[F.try_element_at(by_name, F.lit(c)).alias(c) for c in columns])
-    quarantine = recs.where(~F.col("well_formed")).select(
+    quarantine = records.where(~F.col("well_formed")).select(
         id_col,
         "record_no",
         F.size("fields").cast("int").alias("field_count"),
@@ -178,6 +172,13 @@ def unify_extracts(files: DataFrame, columns: list[str], id_col: str = "file_id"
     return unified, quarantine
 
 
+def unify_extracts(files: DataFrame, columns: list[str], id_col: str = "file_id") -> tuple[DataFrame, DataFrame]:
+    """The records of all files as :func:`unify_records` returns them."""
+    names = column_names(header_name_maps(headers(files, id_col), id_col), id_col)
+    # Joined to the files, not to their records, of which one file may have most.
+    return unify_records(parse_extracts(files.join(names, on=id_col), id_col, carried=("names",)), columns, id_col)
+
+
 def convert_types(df: DataFrame, schema: T.StructType, keep_text: set[str] = frozenset()) -> DataFrame:
     """Text columns converted to the types of same-named fields of ``schema``; text that does not
     convert becomes NULL.  Columns in ``keep_text`` and columns ``schema`` lacks stay as they are.

@@ -77,7 +77,7 @@ def test_file_summary_and_padded_records_match_python_csv(spark):
     data_dir = os.path.join(DATA_DIR, "sf0.001")
     path = os.path.join(data_dir, "source_files.parquet")
     summary = {r["file_id"]: r for r in jobs.source_file_summary(spark, data_dir).collect()}
-    padded = {(r["file_id"], r["record_no"]): r["fields"] for r in jobs.csv_records(spark.read.parquet(path)).collect()}
+    padded = {(r["file_id"], r["record_no"]): r["fields"] for r in jobs.csv_records(ex.parse_extracts(spark.read.parquet(path))).collect()}
     for fid, content in duckdb.connect().sql(f"select file_id, content from '{path}'").fetchall():
         rows = list(csv.reader(io.StringIO(content.lstrip("﻿"), newline="")))
         header, body = rows[0], [r for r in rows[1:] if r]

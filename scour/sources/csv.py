@@ -27,6 +27,12 @@ _CSV_OPTIONS = {
 }
 
 
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    """Whether a file is larger than what Spark gives to one task where it can split files."""
+    block = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.format("binaryFile").load(path).select("length").where(F.col("length") > block).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A CSV folder or file with a header; quoted fields may hold commas, line breaks and ``""``.
 
@@ -34,19 +40,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     they are matched with the header by name, so a file may order them
     differently.  Columns that the file lacks are left out, and those that
     the schema lacks are text.  Without a schema every value is text.  All
-    files have the same header.  One large file is read by many tasks.  A
-    missing path raises an error naming it.
+    files have the same header.  A file larger than a block is read by many
+    tasks.  A missing path raises an error naming it.
     """
-    header = spark.read.options(**_CSV_OPTIONS, multiLine="true").csv(path).columns
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine="true")
+    header = reader.csv(path).columns
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema or T.StructType()
     if not header:
         return spark.createDataFrame([], declared)
     types = {f.name: f.dataType for f in declared.fields}
     fields = ", ".join(f"`{c.replace('`', '``')}` {types.get(c, T.StringType()).simpleString()}" for c in header)
-    records = read_records(spark, path).where("record_no > 0")
-    found = records.select(F.from_csv("raw_text", fields, {**_CSV_OPTIONS, "multiLine": "true"}).alias("record"))
+    if _has_large_files(spark, path):
+        records = read_records(spark, path).where("record_no > 0")
+        found = records.select(F.from_csv("raw_text", fields, {**_CSV_OPTIONS, "multiLine": "true"}).alias("record")).select("record.*")
+    else:
+        found = reader.schema(fields).csv(path)
     ordered = [c for c in types if c in header] + [c for c in header if c not in types]
-    return found.select(*[F.col("record")[c].alias(c) for c in ordered])
+    return found.select(*[f"`{c}`" for c in ordered])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scour.sources import records
+from scour.sources.csv import read_csv, write_csv
 from scour.sources.extracts import split_fields
 
 
@@ -50,6 +51,14 @@ def test_a_file_in_many_blocks_has_the_records_of_the_csv_module(spark, small_bl
     assert parsed.where("extra = 1 and header[1] = 'b'").count() == sum(map(len, expected.values())) - 2
 
 
+def test_large_files_hold_the_same_table_as_small_ones(spark, sf001, tmp_path, request):
+    permits = spark.read.parquet(f"{sf001}/permits.parquet").limit(200).coalesce(1)
+    write_csv(permits, str(tmp_path / "permits"))
+    whole = sorted(map(str, read_csv(spark, str(tmp_path / "permits"), permits.schema).collect()))
+    request.getfixturevalue("small_blocks")
+    assert sorted(map(str, read_csv(spark, str(tmp_path / "permits"), permits.schema).collect())) == whole
+
+
 def ends_inside(line, inside):
     """Whether a plain reader of single characters is inside quotes after a line."""
     state = "quoted" if inside else "start"

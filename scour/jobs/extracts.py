@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.names import resolve_names
 from ..operators.versions import latest_record_versions, upsert_latest
 from ..plans.clean import clean_table
+from ..plans.publish import publish_run, read_published
 from ..session import scratch_path, stored
 from ..sources import extracts as ex
-from ..sources.csv import write_report
 from ..sources.inference import infer_types
 from ..sources.records import file_headers, parse_records, read_records
 from ..sources.tables import read_table
@@ -159,13 +159,12 @@ def typed_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unify, type and clean the extracts with the shipped rules; write the table, then its audit."""
+    """Unify, type and clean the extracts with the shipped rules; publish the table together with its audit."""
     records = typed_extract_records(spark, data_dir).drop("file_id", "record_no", "extracted_at")
     result = clean_table(records, rule_set(spark, data_dir), materialize="checkpoint")
-    base = scratch_path(spark, "processed")
-    result.table.write.mode("overwrite").parquet(f"{base}/data")
-    write_report(spark, result.audit, f"{base}/report")
-    return spark.read.parquet(f"{base}/data")
+    folder = scratch_path(spark, "processed")
+    publish_run(result, folder)
+    return read_published(spark, folder)[0]
 
 
 def upsert_extracts_into_permits(spark: SparkSession, data_dir: str) -> DataFrame:

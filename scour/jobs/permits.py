@@ -21,7 +21,8 @@ from ..operators.nulls import handle_nulls, impute_constant, impute_median, impu
 from ..operators.sampling import sample_per_group
 from ..operators.stats import approx_quantiles, exact_quantiles
 from ..operators.versions import latest_record_versions
-from ..plans.clean import CleanResult, clean_table
+from ..plans.audit import CleaningAudit
+from ..plans.clean import CleanResult, clean_table, count_changes
 from ..rules import ACTIONS, RuleSet
 from ..session import checkpoint, scratch_path
 from ..sources.csv import read_csv, report_rows, write_csv, write_report
@@ -47,6 +48,11 @@ def cleaned(spark: SparkSession, data_dir: str, name: str = SHIPPED) -> CleanRes
     return clean_table(permits(spark, data_dir), rule_set(spark, data_dir, name), materialize="checkpoint")
 
 
+def counted(spark: SparkSession, data_dir: str, dates: bool = False) -> CleaningAudit:
+    """The counts of the shipped cleaning's audit, without running it."""
+    return count_changes(permits(spark, data_dir), rule_set(spark, data_dir), dates)
+
+
 # -- the cleaning run and its audit ----------------------------------------------------------
 
 
@@ -71,7 +77,7 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir).audit.dimensions_df(spark)
+    return counted(spark, data_dir).dimensions_df(spark)
 
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +86,11 @@ def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir).audit.dates_df(spark)
+    return counted(spark, data_dir, dates=True).dates_df(spark)
 
 
 def audit_null_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir).audit.null_drops_df(spark)
+    return counted(spark, data_dir).null_drops_df(spark)
 
 
 def audit_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def audit_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rows - duplicates - NULL drops = output rows, checked on the shipped run."""
-    return cleaned(spark, data_dir).audit.reconciliation_df(spark)
+    return counted(spark, data_dir).reconciliation_df(spark)
 
 
 def null_profile_after_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,11 +487,12 @@ def permit_project_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records linked by a shared permit number or a same-day filing on one parcel, as components."""
     table = permits(spark, data_dir).where(F.col("record_id").isNotNull())
     by_permit = table.select(F.col("record_id").alias("node"), strip_ws(F.col("permit_number")).alias("key"))
-    by_parcel = table.select(
+    filed = read_dates(table.select("record_id", "block", "lot", "filed_date"), ["filed_date"])
+    by_parcel = filed.select(
         F.col("record_id").alias("node"),
         F.when(
-            F.col("block").isNotNull() & F.col("lot").isNotNull() & parse_date(F.col("filed_date")).isNotNull(),
-            F.to_json(F.struct("block", "lot", parse_date(F.col("filed_date")).alias("d"))),
+            F.col("block").isNotNull() & F.col("lot").isNotNull() & F.col("filed_date").isNotNull(),
+            F.to_json(F.struct("block", "lot", F.col("filed_date").alias("d"))),
         ).alias("key"),
     )
     edges = star_edges(by_permit.withColumn("key", F.concat(F.lit("p:"), "key")), "node", "key").unionByName(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -30,6 +31,10 @@ _INT_RANGES = {
 }
 
 
+#: Finds fill values: the rows, the columns that get a median and those that get a mode -> column to value or None.
+FillValues = Callable[[DataFrame, list[str], list[str]], dict[str, object]]
+
+
 @dataclass
 class Imputation:
     column: str
@@ -174,6 +179,11 @@ def mode_values(df: DataFrame, columns: list[str]) -> dict[str, object]:
     return {c: (None if found[c][0] is None else _from_text(found[c][0], types[c])) for c in columns}
 
 
+def typed_value(value: float | str | None, dtype: T.DataType) -> object:
+    """A statistic, found as a number or a text, as a value of its column's type."""
+    return None if value is None else _from_text(value, dtype) if isinstance(value, str) else _as_type(value, dtype)
+
+
 def _from_text(text: str, dtype: T.DataType):
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return int(text)
@@ -198,13 +208,14 @@ def plan_fills(
     mode_cols: list[str],
     exact_median: bool = False,
     accuracy: int = DEFAULT_ACCURACY,
+    fill_values: FillValues | None = None,
 ) -> tuple[dict[str, object], list[Imputation]]:
     """Decide every fill value from one snapshot of ``df``.
 
     A column under several strategies gets the first that applies, in the
     order constant, median, mode; later ones would find no NULLs.  Returns the
     fill values and one :class:`Imputation` per column that had NULLs and was
-    filled.
+    filled.  ``fill_values`` finds medians and modes elsewhere than in ``df``.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     constants = {c: v for c, v in constants.items() if c in types}
@@ -216,7 +227,8 @@ def plan_fills(
 
     null_cols = list(dict.fromkeys([*constants, *medians, *mode_cols]))
     aggs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(null_cols)]
-    if not exact_median:
+    elsewhere = fill_values(df, medians, [c for c in mode_cols if c not in medians]) if fill_values else None
+    if not exact_median and elsewhere is None:
         for i, c in enumerate(medians):
             ref = F.col(f"`{c}`")
             if isinstance(types[c], (T.DoubleType, T.FloatType)):
@@ -224,7 +236,9 @@ def plan_fills(
             aggs.append(F.percentile_approx(ref, 0.5, accuracy).alias(f"m{i}"))
     row = df.agg(*aggs).collect()[0] if aggs else None
     nulls = {c: row[f"n{i}"] for i, c in enumerate(null_cols)} if row else {}
-    if exact_median:
+    if elsewhere is not None:
+        median_of = elsewhere
+    elif exact_median:
         median_of = median_values(df, [c for c in medians if nulls[c] > 0], exact=True)
     else:
         median_of = {c: _as_type(row[f"m{i}"], types[c]) for i, c in enumerate(medians)}
@@ -241,7 +255,8 @@ def plan_fills(
             fills[c] = m
             report.append(Imputation(c, "median", m, nulls[c]))
     pending = [c for c in mode_cols if c not in fills and nulls[c] > 0]
-    for c, m in mode_values(df, pending).items() if pending else []:
+    mode_of = mode_values(df, pending) if elsewhere is None else {c: elsewhere.get(c) for c in pending}
+    for c, m in mode_of.items():
         if m is not None:
             fills[c] = m
             report.append(Imputation(c, "mode", m, nulls[c]))

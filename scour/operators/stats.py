@@ -145,7 +145,14 @@ def modes(df: DataFrame, columns: list[str]) -> dict[str, tuple[object, int, int
     """
     if not columns:
         return {}
-    counts = value_counts_long(df, columns, text_of=lambda c, t: F.col(f"`{c}`").cast("string"))
+    out = most_frequent(value_counts_long(df, columns, text_of=lambda c, t: F.col(f"`{c}`").cast("string")))
+    for c in columns:
+        out.setdefault(c, (None, 0, 0))
+    return out
+
+
+def most_frequent(counts: DataFrame) -> dict[str, tuple[object, int, int]]:
+    """:func:`modes` from the counts of all values (column_name, value, occurrences)."""
     best = counts.groupBy("column_name").agg(
         F.min(
             F.struct(
@@ -161,6 +168,4 @@ def modes(df: DataFrame, columns: list[str]) -> dict[str, tuple[object, int, int
         b = r["best"]
         winner = None if b["is_null"] else b["value"]
         out[r["column_name"]] = (winner, -b["neg"], r["nulls"])
-    for c in columns:
-        out.setdefault(c, (None, 0, 0))
     return out

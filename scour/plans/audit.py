@@ -34,7 +34,6 @@ class CleaningAudit:
     duplicates_removed: int = 0
     unique_rows_kept: int = 0
     date_details: dict[str, tuple[int, int]] = field(default_factory=dict)
-    cleaning_timestamp: str = field(default_factory=lambda: _dt.datetime.now(_dt.timezone.utc).isoformat())
 
     # -- derived figures ------------------------------------------------------------
     @property

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import read_dates, to_date_column
 from ..operators.columns import MissingColumnsError, first_null_column, sort_columns, standardize_names
-from ..operators.nulls import apply_fills, plan_fills
+from ..operators.nulls import FillValues, apply_fills, plan_fills
 from ..rules import RuleError, RuleSet
 from ..session import checkpoint
 from .audit import CleaningAudit
@@ -96,12 +96,76 @@ def _check_dedupable(df: DataFrame) -> None:
         raise RuleError("rows cannot be compared for duplicates because of map or variant columns: " + ", ".join(offenders))
 
 
+@dataclass
+class _Prepared:
+    """The first stage of a run: distinct rows with dates read and the reason why a row is rejected."""
+
+    table: DataFrame
+    initial_columns: int
+    keep: list[str]
+    dropped: list[str]
+    dates: list[str]
+    required: list[str]
+
+    def count(self, dates: bool = True) -> CleaningAudit:
+        """The audit without imputations, from one aggregate."""
+        measures = [F.sum(COPIES).alias("initial_rows"), F.count(F.lit(1)).alias("unique_rows")]
+        measures.append(F.count_if(F.col(REASON).isNull()).alias("final_rows"))
+        for i, c in enumerate(self.dates if dates else []):
+            measures.append(F.count(c).alias(f"ok{i}"))
+            measures.append(F.count_if(F.col(f"{RAW_SET}{i}") & F.col(c).isNull()).alias(f"bad{i}"))
+        for i, c in enumerate(self.required):
+            measures.append(F.count_if(F.col(REASON) == c).alias(f"drop{i}"))
+        m = self.table.agg(*measures).collect()[0]
+        initial_rows, unique_rows = int(m["initial_rows"] or 0), int(m["unique_rows"])
+        return CleaningAudit(
+            initial_rows=initial_rows,
+            final_rows=int(m["final_rows"]),
+            initial_columns=self.initial_columns,
+            final_columns=len(self.keep),
+            columns_dropped=self.dropped,
+            rows_dropped_by_null={c: int(m[f"drop{i}"]) for i, c in enumerate(self.required) if m[f"drop{i}"]},
+            duplicates_removed=initial_rows - unique_rows,
+            unique_rows_kept=unique_rows,
+            date_details={c: (int(m[f"ok{i}"]), int(m[f"bad{i}"])) for i, c in enumerate(self.dates if dates else [])},
+        )
+
+
+def _prepare(df: DataFrame, rules: RuleSet) -> _Prepared:
+    """The plan of the first stage for ``rules``, which name standardized columns."""
+    renamed, _ = standardize_names(df)
+    _check_dedupable(renamed)
+    distinct = renamed.groupBy(*renamed.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    drop_cols = [c for c in rules.columns("drop_column") if c in distinct.columns]
+    keep = [c for c in renamed.columns if c not in set(drop_cols)]
+    types = {f.name: f.dataType for f in renamed.schema.fields}
+    date_cols = [c for c in rules.columns("parse_date") if c in keep]
+    required = [c for c in rules.columns("require") if c in keep]
+    flags = [F.col(c).isNotNull().alias(f"{RAW_SET}{i}") for i, c in enumerate(date_cols)]
+    text_dates = [c for c in date_cols if isinstance(types[c], T.StringType)]
+    other = {c: to_date_column(F.col(c), types[c]).alias(c) for c in date_cols if c not in text_dates}
+    narrowed = distinct.select(*[other.get(c, F.col(c)) for c in keep], *flags, COPIES)
+    staged = read_dates(narrowed, text_dates)
+    prepared = staged.withColumn(REASON, first_null_column(required))
+    return _Prepared(prepared, len(df.columns), keep, drop_cols, date_cols, required)
+
+
+def count_changes(df: DataFrame, rules: RuleSet, dates: bool = True) -> CleaningAudit:
+    """What cleaning ``df`` with ``rules`` would change, without imputations and without cleaning it.
+
+    One aggregate over the distinct rows: nothing is stored and no fill value
+    is looked for.  Without ``dates``, only required dates are read.
+    """
+    return _prepare(df, rules.renamed(resolve_rule_columns(df, rules))).count(dates)
+
+
 def clean_table(
     df: DataFrame,
     rules: RuleSet,
     exact_median: bool = False,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
     materialize: str = "persist",
+    fill_values: FillValues | None = None,
 ) -> CleanResult:
     """Apply ``rules`` to ``df``: rename, deduplicate, drop, read dates, drop and fill NULLs.
 
@@ -110,72 +174,36 @@ def clean_table(
     either persisted (``materialize="persist"``; call ``release()`` when done)
     or written once to the shared checkpoint folder (``"checkpoint"``), which
     suits callers that hand the lazy table on and cannot release it.
+    ``fill_values`` finds medians and modes in place of the table itself.
     """
-    resolved = resolve_rule_columns(df, rules)
-    std_rules = rules.renamed(resolved)
-    initial_columns = len(df.columns)
-    renamed, _ = standardize_names(df)
-    _check_dedupable(renamed)
-
-    # Stage 1: prepare.
-    distinct = renamed.groupBy(*renamed.columns).agg(F.count(F.lit(1)).alias(COPIES))
-    drop_cols = [c for c in std_rules.columns("drop_column") if c in distinct.columns]
-    keep = [c for c in renamed.columns if c not in set(drop_cols)]
-    types = {f.name: f.dataType for f in renamed.schema.fields}
-    date_cols = [c for c in std_rules.columns("parse_date") if c in keep]
-    required = [c for c in std_rules.columns("require") if c in keep]
-    flags = [F.col(c).isNotNull().alias(f"{RAW_SET}{i}") for i, c in enumerate(date_cols)]
-    text_dates = [c for c in date_cols if isinstance(types[c], T.StringType)]
-    other = {c: to_date_column(F.col(c), types[c]).alias(c) for c in date_cols if c not in text_dates}
-    narrowed = distinct.select(*[other.get(c, F.col(c)) for c in keep], *flags, COPIES)
-    staged = read_dates(narrowed, text_dates)
-    prepared = staged.withColumn(REASON, first_null_column(required))
+    std_rules = rules.renamed(resolve_rule_columns(df, rules))
+    stage = _prepare(df, std_rules)
+    prepared, keep = stage.table, stage.keep
     if materialize == "checkpoint":
         prepared = checkpoint(prepared)
     elif materialize == "persist":
         prepared = prepared.persist(storage_level)
     else:
         raise ValueError(f"materialize must be 'persist' or 'checkpoint', not {materialize!r}")
-
-    # Stage 2: measure.
-    measures = [F.sum(COPIES).alias("initial_rows"), F.count(F.lit(1)).alias("unique_rows")]
-    measures.append(F.count_if(F.col(REASON).isNull()).alias("final_rows"))
-    for i, c in enumerate(date_cols):
-        measures.append(F.count(c).alias(f"ok{i}"))
-        measures.append(F.count_if(F.col(f"{RAW_SET}{i}") & F.col(c).isNull()).alias(f"bad{i}"))
-    for i, c in enumerate(required):
-        measures.append(F.count_if(F.col(REASON) == c).alias(f"drop{i}"))
-    m = prepared.agg(*measures).collect()[0]
+    stage.table = prepared
+    audit = stage.count()
 
     kept = prepared.filter(F.col(REASON).isNull()).select(*keep)
-    fills, imputations = plan_fills(
+    fills, audit.imputations = plan_fills(
         kept,
         std_rules.constants(),
         std_rules.columns("fill_median"),
         std_rules.columns("fill_mode"),
         exact_median=exact_median,
+        fill_values=fill_values,
     )
     table = sort_columns(apply_fills(kept, fills))
 
-    if required:
+    if stage.required:
         rejected = prepared.filter(F.col(REASON).isNotNull())
         quarantine = rejected.select(*sorted(keep), F.col(REASON).alias("rejected_reason"))
     else:
         quarantine = prepared.limit(0).select(*sorted(keep), F.lit(None).cast("string").alias("rejected_reason"))
 
-    initial_rows = int(m["initial_rows"] or 0)
-    unique_rows = int(m["unique_rows"])
-    audit = CleaningAudit(
-        initial_rows=initial_rows,
-        final_rows=int(m["final_rows"]),
-        initial_columns=initial_columns,
-        final_columns=len(keep),
-        columns_dropped=drop_cols,
-        rows_dropped_by_null={c: int(m[f"drop{i}"]) for i, c in enumerate(required) if m[f"drop{i}"]},
-        imputations=imputations,
-        duplicates_removed=initial_rows - unique_rows,
-        unique_rows_kept=unique_rows,
-        date_details={c: (int(m[f"ok{i}"]), int(m[f"bad{i}"])) for i, c in enumerate(date_cols)},
-    )
     return CleanResult(table=table, audit=audit, quarantine=quarantine, prepared=prepared)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.clean import clean_table
+from ..plans.deliveries import clean_delivery
 from ..rules import RuleSet
 from ..sources.extracts import convert_types, unify_extracts
 from .sinks import append_batch
@@ -74,13 +74,15 @@ def clean_extracts(
     checkpoint: str,
     output: str,
     quarantine: str,
+    state: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Clean each arriving batch of extracts with ``rules`` and append the cleaned rows.
 
-    Records are unified, typed like ``schema`` and cleaned batch by batch;
-    medians and modes are those of the batch being cleaned.  What is not
+    Records are unified, typed like ``schema`` and cleaned batch by batch.
+    Medians and modes are those of all rows that have arrived so far; their
+    statistics are kept in ``state``.  A row that arrives again is left out.  What is not
     kept goes to ``quarantine``: records with a wrong number of fields to its
     folder ``malformed``, rows without a required value to ``rejected``.
     """
@@ -92,7 +94,7 @@ def clean_extracts(
         batch = batch.persist()
         unified, bad = unify_extracts(batch, schema.fieldNames())
         typed = convert_types(unified, schema).drop("file_id", "record_no")
-        result = clean_table(typed, rules)
+        result = clean_delivery(typed, rules, state, batch_id)
         try:
             append_batch(result.table, output, batch_id)
             append_batch(result.quarantine, f"{quarantine}/rejected", batch_id)

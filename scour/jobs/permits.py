@@ -488,13 +488,9 @@ def permit_project_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     table = permits(spark, data_dir).where(F.col("record_id").isNotNull())
     by_permit = table.select(F.col("record_id").alias("node"), strip_ws(F.col("permit_number")).alias("key"))
     filed = read_dates(table.select("record_id", "block", "lot", "filed_date"), ["filed_date"])
-    by_parcel = filed.select(
-        F.col("record_id").alias("node"),
-        F.when(
-            F.col("block").isNotNull() & F.col("lot").isNotNull() & F.col("filed_date").isNotNull(),
-            F.to_json(F.struct("block", "lot", F.col("filed_date").alias("d"))),
-        ).alias("key"),
-    )
+    # NULL if a part is; the date is named once, as Spark repeats what it takes to read it at every mention.
+    parcel = F.concat(F.struct("block", "lot").cast("string"), F.lit(" "), F.col("filed_date").cast("string"))
+    by_parcel = filed.where("block is not null and lot is not null").select(F.col("record_id").alias("node"), parcel.alias("key"))
     edges = star_edges(by_permit.withColumn("key", F.concat(F.lit("p:"), "key")), "node", "key").unionByName(
         star_edges(by_parcel.withColumn("key", F.concat(F.lit("f:"), "key")), "node", "key")
     )

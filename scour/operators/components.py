@@ -5,8 +5,10 @@ star), never to each other, so a key shared by a million records adds a
 million edges rather than a trillion.  The components are then found with
 the alternating large-star and small-star rounds of Kiveris et al.
 ("Connected Components in MapReduce and Beyond", SoCC 2014), which converge
-in O(log^2 n) rounds; each round is a few joins and aggregations, and its
-result is checkpointed to cut the lineage.
+in O(log^2 n) rounds.  Before that, every task joins what its own share of the
+edges connects, which leaves few rounds, and none if one task can hold all
+edges.  Each round is a few joins and aggregations, and its result is written to
+the shared folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from ..session import stored
+
+#: Edges that one task joins by itself before the rounds begin.
+EDGES = 500_000
 
 
 def star_edges(memberships: DataFrame, node: str, key: str) -> DataFrame:
@@ -53,14 +58,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(moved.unionByName(mins.select("a", F.col("m").alias("b"))))
 
 
+def _contract(edges: DataFrame, parts: int) -> DataFrame:
+    """Edges that join the same nodes, dealt over ``parts`` tasks, each of which links its nodes to the smallest they reach there."""
+    schema = edges.schema
+
+    def joined(batches):
+        import numpy as np
+        import pandas as pd
+
+        rows = pd.concat(list(batches) or [pd.DataFrame({"a": [], "b": []})])
+        nodes, ends = np.unique(np.concatenate([rows["a"].to_numpy(), rows["b"].to_numpy()]), return_inverse=True)
+        a, b = ends[: len(rows)], ends[len(rows) :]
+        least = np.arange(len(nodes))
+        while (least[a] != least[b]).any():
+            lower = np.minimum(least[a], least[b])
+            np.minimum.at(least, least[a], lower)
+            np.minimum.at(least, least[b], lower)
+            while (least != least[least]).any():
+                least = least[least]
+        linked = np.flatnonzero(least < np.arange(len(nodes)))
+        yield pd.DataFrame({"a": nodes[linked], "b": nodes[least[linked]]})
+
+    return edges.repartition(parts).mapInPandas(joined, schema)
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a node to its component's smallest node."""
-    centers_with_parent = edges.select(F.col("b").alias("n")).distinct().join(
-        edges.select(F.col("a").alias("n")).distinct(), on="n", how="left_semi"
-    )
-    if not centers_with_parent.isEmpty():
-        return False
-    return edges.groupBy("a").count().where(F.col("count") > 1).isEmpty()
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("n"), F.lit(1).alias("up")), F.struct(F.col("b").alias("n"), F.lit(0).alias("up")))).alias("e"))
+    nodes = ends.select("e.*").groupBy("n").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    # A node must have one edge to a smaller one, or none and only edges from larger ones.
+    return nodes.where("up > 1 or (up = 1 and least = 0)").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 100) -> DataFrame:
@@ -69,11 +96,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``.
     Isolated nodes form components of their own.
     """
-    e = checkpoint(_canonical(edges.select("a", "b")))
+    e = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "edges")
+    parts = e.count() // EDGES + 1
+    e = stored(_contract(e, parts), "edges")
     for _ in range(max_rounds):
-        if _is_star_forest(e):
+        if parts == 1 or _is_star_forest(e):
             break
-        e = checkpoint(_small_star(checkpoint(_large_star(e))))
+        e = stored(_small_star(stored(_large_star(e), "edges")), "edges")
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("a").alias(node), F.col("b").alias("component"))

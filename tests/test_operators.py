@@ -6,6 +6,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from scour.operators import components
 from scour.operators.components import connected_components, star_edges
 from scour.operators.sampling import sample_per_group
 from scour.operators.sequence import number_within_groups, prior_running_max
@@ -65,7 +68,9 @@ def test_prior_running_max_is_strictly_earlier(spark):
         assert got[o] == (max(earlier) if earlier else None)
 
 
-def test_connected_components_match_union_find(spark):
+@pytest.mark.parametrize("edges_at_once", [500_000, 40])
+def test_connected_components_match_union_find(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(components, "EDGES", edges_at_once)
     rng = random.Random(11)
     members = [(n, f"k{rng.randint(0, 120)}") for n in range(400)] + [(n, f"j{rng.randint(0, 300)}") for n in range(400)]
     members += [(n, "hot") for n in range(400, 460)]

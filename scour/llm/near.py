@@ -9,12 +9,11 @@ are compared more deeply than sparse ones, with one setting for all sizes.
 
 Documents with equal sets are one from the start.  Of the neighbours, those
 whose signatures differ too much are left out at once.  Each document is then
-confirmed against its closest candidates, which joins most groups, and the
-remaining candidates only where they would join two groups.  In a dense region
-a document has more close neighbours than the forest shows it; so where it saw
-only a part of a group and found no link, it is compared with the whole group.
-A region of similar documents, such as the pages of one template, is compared
-as a whole too, as a few real copies can be far apart among the others.
+confirmed against its closest candidates, which joins most groups.  Documents
+that are connected by candidates form a region, such as a few similar texts or
+the pages of one template.  Where a region has more than one group, all of its
+documents outside the largest group are compared with the whole region, as a
+few real copies can be far apart among the others.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import checkpoint, ship_library
+from ..session import checkpoint, ship_library, stored
 from ..sources.tables import read_table
 
 WORDS = 5
@@ -40,6 +39,8 @@ HASHES = 128
 ORDERS = 24
 #: Hashes in a prefix, the fewest that neighbours must share, and how many neighbours a document looks ahead.
 PREFIX, SHARED, AHEAD = 16, 2, 4
+#: Hashes that rows share if they are compared further apart, which one of the orders misses in 1 of 1,500 cases; longest such run.
+DEEP, LONGEST = 6, 50_000
 #: Closest candidates of each document that are confirmed first.
 CLOSEST = 2
 #: Bytes of text in a block of a group, when documents are compared with all of it.
@@ -88,25 +89,74 @@ def _sketches(texts: pd.Series, words: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "whole", "least", "bits"])
 
 
-def _neighbours(batches: Iterator[pd.DataFrame], at_least: float) -> Iterator[pd.DataFrame]:
-    """Pairs of rows at most ``AHEAD`` apart, in one order, with a common prefix and similar signatures."""
-    before = None
+#: What comes of comparing neighbours: pairs, or rows in order.
+CANDIDATES = {"a": "long", "b": "long", "similar": "double", "place": "int", "prefix": "binary", "doc_id": "long", "bits": "binary"}
+
+
+def _similar(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The estimated similarity of signatures, from two bits of each of their hashes."""
+    differ = one ^ other
+    differ = (differ | (differ >> np.uint64(1))) & np.uint64(0x5555555555555555)
+    equal = 1 - np.bitwise_count(differ).sum(axis=-1) / HASHES
+    return (equal - 0.25) / 0.75  # two bits are equal by chance in a quarter of all cases
+
+
+def _whole_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in order, cut between runs with a common deep prefix; each part begins with the last rows before it.
+
+    Runs of more than ``LONGEST`` rows are cut too, to keep memory bounded.
+    """
+    before, rest = None, None
     for batch in batches:
-        rows = batch if before is None else pd.concat([before, batch])
-        before = rows.iloc[-AHEAD:]
-        keys = np.frombuffer(b"".join(rows["prefix"]), "<u2").reshape(len(rows), -1)[:, :SHARED]
+        rest = batch if rest is None else pd.concat([rest, batch])
+        keys = rest["place"].astype(str) + rest["prefix"].map(lambda p: p[: 2 * DEEP].hex())
+        first = len(rest) if len(rest) > LONGEST else int(np.argmax((keys == keys.iloc[-1]).to_numpy()))
+        if first:
+            part, rest = rest.iloc[:first], rest.iloc[first:]
+            yield part if before is None else pd.concat([before, part])
+            before = part.iloc[-AHEAD:]
+            rest = rest if len(rest) else None
+    if rest is not None:
+        yield rest if before is None else pd.concat([before, rest])
+
+
+def _neighbours(batches: Iterator[pd.DataFrame], at_least: float, linked: float) -> Iterator[pd.DataFrame]:
+    """Candidate pairs (a, b, similar) of one task, and the rows (place, prefix, doc_id, bits) at its borders.
+
+    Rows at most ``AHEAD`` apart are compared if they share a short prefix.  A
+    row that meets no likely link this way, though more rows share a deeper
+    prefix with it, is compared with all of those, and its closest are kept.
+    """
+    borders, last = [], None
+    for rows in _whole_runs(batches):
+        if last is None:
+            borders.append(rows.iloc[:AHEAD])
+        last = rows.iloc[-AHEAD:]
+        keys = np.frombuffer(b"".join(rows["prefix"]), "<u2").reshape(len(rows), -1)
         orders, ids = rows["place"].to_numpy(), rows["doc_id"].to_numpy()
         bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+        found, settled = [], np.zeros(len(rows), bool)
         for ahead in range(1, min(AHEAD, len(rows) - 1) + 1):
-            near = (keys[ahead:] == keys[:-ahead]).all(axis=1) & (orders[ahead:] == orders[:-ahead])
+            near = (keys[ahead:, :SHARED] == keys[:-ahead, :SHARED]).all(axis=1) & (orders[ahead:] == orders[:-ahead])
             i = np.flatnonzero(near)
-            other = bits[i] ^ bits[i + ahead]
-            other = (other | (other >> np.uint64(1))) & np.uint64(0x5555555555555555)
-            equal = 1 - np.bitwise_count(other).sum(axis=1) / HASHES
-            similar = (equal - 0.25) / 0.75  # two bits are equal by chance in a quarter of all cases
-            i, similar = i[similar >= at_least], similar[similar >= at_least]
-            a, b = ids[i], ids[i + ahead]
-            yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "similar": similar})
+            similar = _similar(bits[i], bits[i + ahead])
+            settled[i[similar >= linked]] = settled[i[similar >= linked] + ahead] = True
+            found.append((i, i + ahead, similar))
+        new_run = (keys[1:, :DEEP] != keys[:-1, :DEEP]).any(axis=1) | (orders[1:] != orders[:-1])
+        starts = np.flatnonzero(np.append(True, new_run))
+        for start, end in zip(starts, np.append(starts[1:], len(rows)), strict=True):
+            open_ = start + np.flatnonzero(~settled[start:end]) if end - start > AHEAD + 1 else []
+            for i in open_:
+                similar = _similar(bits[i], bits[start:end])
+                similar[i - start] = -1
+                closest = np.argpartition(-similar, AHEAD)[:AHEAD]
+                found.append((np.full(AHEAD, i), start + closest, similar[closest]))
+        i, j, similar = (np.concatenate(part) for part in zip(*found)) if found else np.zeros((3, 0))
+        enough = similar >= at_least
+        a, b = ids[i[enough].astype(int)], ids[j[enough].astype(int)]
+        yield pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "similar": similar[enough]}).reindex(columns=CANDIDATES)
+    if last is not None:
+        yield pd.concat([*borders, last]).reindex(columns=CANDIDATES)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -128,33 +178,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     )
 
 
-def _half_seen(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc_id, component_id): documents and the groups, not their own, of which they were compared with a part."""
-    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    ends = pairs.select(F.inline(both).alias("doc_id", "other"))
-    sizes = groups.groupBy("component_id").agg(F.count("*").alias("members"))
-    seen = (
-        ends.join(groups.withColumnRenamed("doc_id", "other"), on="other")
-        .join(groups.withColumnRenamed("component_id", "own"), on="doc_id", how="left")
-        .where(F.coalesce("own", "doc_id") != F.col("component_id"))
-        .groupBy("doc_id", "component_id")
-        .agg(F.count("*").alias("seen"))
-    )
-    return seen.join(sizes, on="component_id").where("seen < members").select("doc_id", "component_id")
-
-
-def _unsettled(pairs: DataFrame, regions: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc_id, component_id): documents and their regions, where not all pairs of a region were compared.
+def _unsettled(regions: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, component_id): the documents of regions with more than one group.
 
     The largest group of a region does not ask, as every link that is missing has an end outside of it.
     """
-    compared = pairs.join(regions, pairs["a"] == regions["doc_id"]).groupBy("component_id").agg(F.count("*").alias("compared"))
     own = groups.select("doc_id", F.col("component_id").alias("own"))
     members = regions.join(own, on="doc_id", how="left").withColumn("own", F.coalesce("own", "doc_id"))
     sizes = members.groupBy("component_id", "own").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("component_id").agg(F.max(F.struct("size", "own"))["own"].alias("largest"), F.sum("size").alias("all"))
-    partly = largest.join(compared, on="component_id").where("2 * compared < all * (all - 1)")
-    return members.join(partly, on="component_id").where("own != largest").select("doc_id", "component_id")
+    largest = sizes.groupBy("component_id").agg(F.max(F.struct("size", "own"))["own"].alias("largest"))
+    return members.join(largest, on="component_id").where("own != largest").select("doc_id", "component_id")
 
 
 def _ask_groups(asking: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -237,35 +270,27 @@ def find_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     )
     # Four standard deviations of the estimate from 128 pairs of bits.
     at_least = percent / 100 - 0.17
-    found = orders.mapInPandas(lambda batches: _neighbours(batches, at_least), "a long, b long, similar double")
-    pairs = checkpoint(found.where("a != b").groupBy("a", "b").agg(F.max("similar").alias("similar")))
+    schema = ", ".join(map(" ".join, CANDIDATES.items()))
+    follow = lambda batches: _neighbours(batches, at_least, percent / 100)
+    found = stored(orders.mapInPandas(follow, schema), "neighbours")
+    # A few rows of each task, put in order once more, show the pairs across the borders between tasks.
+    borders = found.where("doc_id is not null").select("place", "prefix", "doc_id", "bits")
+    across = borders.repartition(1).sortWithinPartitions("place", "prefix", "doc_id").mapInPandas(follow, schema)
+    both = found.unionByName(across).where("a != b")
+    pairs = stored(both.groupBy("a", "b").agg(F.max("similar").alias("similar")), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = checkpoint(docs.select("doc_id", "text").join(involved, on="doc_id", how="left_semi").dropDuplicates(["doc_id"]))
-    both = pairs.select("a", "b", "similar", F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = stored(docs.select("doc_id", "text").join(involved, on="doc_id", how="left_semi").dropDuplicates(["doc_id"]), "texts")
+    ends = pairs.select("a", "b", "similar", F.explode(F.array("a", "b")).alias("doc_id"))
     closest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("similar"), "a", "b"))
-    first = both.withColumn("rank", closest).where(F.col("rank") <= CLOSEST).select("a", "b").distinct()
-    links = checkpoint(_confirm(first, texts, words, percent))
-    groups = checkpoint(_groups(links))
-
-    # What is left matters only between groups; a document outside of all is a group of its own.
-    group_of = lambda end: groups.select(F.col("doc_id").alias(end), F.col("component_id").alias(f"group_{end}"))
-    rest = (
-        pairs.join(first, on=["a", "b"], how="left_anti")
-        .join(group_of("a"), on="a", how="left")
-        .join(group_of("b"), on="b", how="left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    )
-    more = _confirm(rest, texts, words, percent)
-    stars = lambda: groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
-    groups = checkpoint(_groups(checkpoint(stars().unionByName(more))))
-
-    asking = checkpoint(_half_seen(pairs, groups))
-    groups = checkpoint(_groups(checkpoint(stars().unionByName(_ask_groups(asking, groups, texts, words, percent)))))
-
-    regions = checkpoint(_groups(pairs))
-    asking = checkpoint(_unsettled(pairs, regions, groups))
-    groups = _groups(checkpoint(stars().unionByName(_ask_groups(asking, regions, texts, words, percent))))
+    first = ends.withColumn("rank", closest).where(F.col("rank") <= CLOSEST).select("a", "b").distinct()
+    groups = stored(_groups(stored(_confirm(first, texts, words, percent), "links")), "groups")
+
+    # All other candidates are in the same region as the document itself.
+    regions = stored(_groups(pairs), "regions")
+    asking = stored(_unsettled(regions, groups), "asking")
+    stars = groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
+    groups = _groups(stored(stars.unionByName(_ask_groups(asking, regions, texts, words, percent)), "links"))
 
     named = sets.join(groups.withColumnRenamed("doc_id", "first"), on="first", how="left").select(
         "n_shingles", "whole", F.coalesce("component_id", "first").alias("component_id")

@@ -6,7 +6,7 @@ still be parted by a cut, about one pair in twenty at the very limit.  So a
 label that needs cuts is cut several times, around other pivots each time, and
 a pair is lost only if every one of these independent cuts parts it.
 
-Within a shard all vectors are compared.  The links form groups; within a
+Within a shard all vectors are compared, in blocks if it is large.  The links form groups; within a
 group all members are compared once more, in blocks, which gives the number of
 links.
 """
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..operators.stats import join_keys
-from ..session import checkpoint, ship_library
+from ..session import checkpoint, ship_library, stored
 from ..sources.tables import read_table
 
 COSINE = 0.93
 #: Most vectors in a shard, and in a block of a group.
-SHARD = 500
+SHARD = 1000
 #: A larger shard is cut around this many of its vectors.
 PIVOTS = 16
 #: Independent cuts of a label.  Of random pairs with a cosine of 0.93 to 0.95, one cut parts about 5%, so all of them part 6 in a million.
@@ -40,7 +40,11 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def _cut(rows: DataFrame) -> DataFrame:
-    """``rows`` (shard, vec_id, vector) in shards of at most ``SHARD`` vectors, each vector in one or more."""
+    """``rows`` (shard, vec_id, vector) in shards of at most ``SHARD`` vectors, each vector in one or more.
+
+    A shard that a cut leaves with more than half of its vectors, because they
+    all lie in nearly one direction, stays as large as it is.
+    """
 
     def nearest(batches):
         for batch in batches:
@@ -56,12 +60,17 @@ def _cut(rows: DataFrame) -> DataFrame:
             batch["shard"] = shards
             yield batch
 
-    done, cuts = None, CUTS
+    done, cuts, before = None, CUTS, None
     while True:
-        sizes = rows.groupBy("shard").count()
-        small = rows.join(sizes.where(F.col("count") <= SHARD).select("shard"), on="shard", how="left_semi")
+        sizes = rows.groupBy("shard").count().withColumn("cuttable", F.lit(True))
+        if before is not None:
+            cut = F.regexp_replace("shard", r"\.[0-9]+$", "").alias("cut")
+            sizes = sizes.select("shard", "count", cut).join(before, on="cut").withColumn("cuttable", 2 * F.col("count") <= F.col("whole"))
+        sizes = stored(sizes.select("shard", "count", (F.col("cuttable") & (F.col("count") > SHARD)).alias("large")), "shards")
+        before = sizes.select(F.col("shard").alias("cut"), F.col("count").alias("whole"))
+        small = rows.join(sizes.where("not large").select("shard"), on="shard", how="left_semi")
         done = small if done is None else done.unionByName(small)
-        large = sizes.where(F.col("count") > SHARD).select("shard")
+        large = sizes.where("large").select("shard")
         if large.isEmpty():
             return done
         rest = rows.join(large, on="shard", how="left_semi")
@@ -89,10 +98,24 @@ def _stars(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[a], "b": ids[least[a]]})
 
 
-def _compare(shard: pd.DataFrame, in_range: float) -> pd.DataFrame:
-    """For each vector of a shard, the smallest id that it reaches over links in the shard."""
-    unit = _unit(shard["vector"])
-    return _stars(shard["vec_id"].to_numpy(), unit @ unit.T >= in_range)
+def _compare(vectors: pd.DataFrame, in_range: float) -> pd.DataFrame:
+    """For each vector of a shard, or of two blocks of it, the smallest id that it reaches over links there."""
+    unit = _unit(vectors["vector"])
+    return _stars(vectors["vec_id"].to_numpy(), unit @ unit.T >= in_range)
+
+
+def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` once for each pair of blocks (low, high) that they belong to in their group, which has blocks of about ``SHARD``."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / SHARD).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
+    return (
+        rows.join(sizes, on=group)
+        .withColumn("block", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("blocks", "other")
+    )
 
 
 def _count(key: tuple, block: pd.DataFrame, in_range: float) -> pd.DataFrame:
@@ -130,21 +153,13 @@ def find_near_vectors(vectors: DataFrame, in_range: float = COSINE) -> DataFrame
     places = checkpoint(valid.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
     whole = F.concat_ws("/", F.col("label").cast("string"), F.size("vector").cast("string"))
     shards = _cut(places.select(whole.alias("shard"), F.col("first").alias("vec_id"), "vector"))
-    links = checkpoint(
-        shards.groupBy("shard").applyInPandas(lambda shard: _compare(shard, in_range), "a long, b long").distinct()
-    )
+    compared = _in_blocks(shards, "shard").groupBy("shard", "low", "high")
+    links = stored(compared.applyInPandas(lambda block: _compare(block, in_range), "a long, b long").distinct(), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("first"))
-    groups = checkpoint(connected_components(ends, links, node="first"))
+    groups = stored(connected_components(ends, links, node="first"), "groups")
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("blocks"))
-    members = places.join(groups, on="first").join(sizes, on="component")
-    own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
-    pairs = (
-        members.select("component", F.col("first").alias("vec_id"), "vector", "copies", "blocks", own.alias("block"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-    )
+    members = places.join(groups, on="first").select("component", F.col("first").alias("vec_id"), "vector", "copies")
+    pairs = _in_blocks(members, "component")
     counted = pairs.groupBy("component", "low", "high").applyInPandas(
         lambda key, block: _count(key, block, in_range), "vec_id long, links long"
     )

@@ -86,19 +86,35 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark):
     assert near.drop_near_copies(docs.where("false")).isEmpty()
 
 
-def test_documents_are_compared_with_whole_groups(spark, monkeypatch):
+def test_documents_are_compared_with_whole_regions(spark, monkeypatch):
     # Made-up words: all documents differ from document 0 in three words, each in others, so they are close to it alone.
     def changed(i):
         return " ".join(f"new{i}" if i and at % 60 == 5 * i and at < 180 else f"w{at}" for at in range(200))
 
     texts = spark.createDataFrame([(i, changed(i)) for i in range(12)], "doc_id long, text string")
-    groups = spark.range(11).selectExpr("id doc_id", "0L component_id")
-    seen = spark.createDataFrame([(11, 5), (11, 7), (3, 2)], "a long, b long")
-    asking = near._half_seen(seen, groups)
+    regions = spark.range(12).selectExpr("id doc_id", "0L component_id")
+    asking = near._unsettled(regions, regions.where("doc_id < 11"))
     assert [tuple(r) for r in asking.collect()] == [(11, 0)]
     for size in (1 << 20, 3000):
         monkeypatch.setattr(near, "BLOCK", size)
-        assert [tuple(r) for r in near._ask_groups(asking, groups, texts, 5, 80).collect()] == [(11, 0)]
+        assert [tuple(r) for r in near._ask_groups(asking, regions, texts, 5, 80).collect()] == [(11, 0)]
+
+
+@pytest.mark.parametrize("partitions", [3, 50])
+def test_copies_are_found_among_pages_that_share_less(spark, partitions):
+    # Made-up pages: two of them share about 60% of their shingles, a page and its copy 82%.
+    def page(i, own):
+        return " ".join([f"w{at}" for at in range(160)] + [f"page{i}at{at}" for at in range(32)] + [f"{own}at{at}" for at in range(18)])
+
+    texts = [page(i, f"first{i}") for i in range(1500)] + [page(i, f"second{i}") for i in range(0, 1500, 25)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = {r.doc_id: r.component_id for r in near.find_near_copies(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [found[i] for i in range(1560)] == [*range(1500), *range(0, 1500, 25)]
 
 
 def test_copies_are_found_among_many_pages_of_one_template(spark):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from scour.llm import vectors
 
@@ -43,7 +44,17 @@ def test_chains_stay_whole_whatever_the_order_of_their_ids(spark):
             assert found[v] == (1 if i in (0, len(chain) - 1) else 2, min(chain), v == min(chain))
 
 
-def test_pairs_at_the_limit_survive_several_levels_of_cuts(spark):
+@pytest.mark.parametrize("count", [600, 5000])
+def test_vectors_of_one_direction_are_all_linked(spark, monkeypatch, count):
+    monkeypatch.setattr(vectors, "SHARD", 500)
+    rows = [(i, [float(i), 0.0], 0) for i in range(1, count + 1)] + [(count + i, [float(i), float(i * i)], 0) for i in range(50, 60)]
+    found = vectors.find_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found if r.vec_id <= count} == {(count - 1, 1)}
+    assert {(r.n_links, r.component_id) for r in found if r.vec_id > count} == {(9, count + 50)}
+
+
+def test_pairs_at_the_limit_survive_several_levels_of_cuts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 500)
     draw = np.random.default_rng(5)
     one = draw.normal(size=(4000, 64))
     one /= np.linalg.norm(one, axis=1, keepdims=True)

@@ -90,22 +90,25 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where("up > 1 or (up = 1 and least = 0)").isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node of the node's component.
-
-    ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``.
-    Isolated nodes form components of their own.
-    """
+def star_forest(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Edges (a, b) from every node to the smallest node of its component, which has no edge itself."""
     e = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "edges")
     parts = e.count() // EDGES + 1
     e = stored(_contract(e, parts), "edges")
     for _ in range(max_rounds):
         if parts == 1 or _is_star_forest(e):
-            break
+            return e
         e = stored(_small_star(stored(_large_star(e), "edges")), "edges")
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = e.select(F.col("a").alias(node), F.col("b").alias("component"))
+    raise RuntimeError("connected components did not converge")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
+    """(node, component) where component is the smallest node of the node's component.
+
+    ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``.
+    Isolated nodes form components of their own.
+    """
+    labels = star_forest(edges).select(F.col("a").alias(node), F.col("b").alias("component"))
     return (
         nodes.select(node)
         .distinct()

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.components import connected_components
+from ..operators.components import star_forest
 from ..session import checkpoint, ship_library, stored
 from ..sources.tables import read_table
 
@@ -149,8 +149,8 @@ def _neighbours(batches: Iterator[pd.DataFrame], at_least: float, linked: float)
             for i in open_:
                 similar = _similar(bits[i], bits[start:end])
                 similar[i - start] = -1
-                closest = np.argpartition(-similar, AHEAD)[:AHEAD]
-                found.append((np.full(AHEAD, i), start + closest, similar[closest]))
+                closest = np.argpartition(-similar, CLOSEST)[:CLOSEST]
+                found.append((np.full(CLOSEST, i), start + closest, similar[closest]))
         i, j, similar = (np.concatenate(part) for part in zip(*found)) if found else np.zeros((3, 0))
         enough = similar >= at_least
         a, b = ids[i[enough].astype(int)], ids[j[enough].astype(int)]
@@ -236,8 +236,9 @@ def _ask_groups(asking: DataFrame, groups: DataFrame, texts: DataFrame, words: i
 
 def _groups(links: DataFrame) -> DataFrame:
     """(doc_id, component_id) of all linked documents."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    return connected_components(ends, links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    stars = star_forest(links)
+    centers = stars.select("b").distinct().select(F.col("b").alias("doc_id"), F.col("b").alias("component_id"))
+    return stars.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id")).unionByName(centers)
 
 
 def find_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -279,15 +280,16 @@ def find_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     both = found.unionByName(across).where("a != b")
     pairs = stored(both.groupBy("a", "b").agg(F.max("similar").alias("similar")), "pairs")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(involved, on="doc_id", how="left_semi").dropDuplicates(["doc_id"]), "texts")
+    # All candidates of a document are in its region.
+    regions = stored(_groups(pairs), "regions")
+    # The ids grow with the corpus, so texts are dealt by id at every size, not only where the ids are too many to broadcast.
+    texts = docs.select("doc_id", "text").join(regions.select("doc_id").hint("merge"), on="doc_id", how="left_semi")
+    texts = stored(texts.dropDuplicates(["doc_id"]), "texts")
     ends = pairs.select("a", "b", "similar", F.explode(F.array("a", "b")).alias("doc_id"))
     closest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("similar"), "a", "b"))
     first = ends.withColumn("rank", closest).where(F.col("rank") <= CLOSEST).select("a", "b").distinct()
     groups = stored(_groups(stored(_confirm(first, texts, words, percent), "links")), "groups")
 
-    # All other candidates are in the same region as the document itself.
-    regions = stored(_groups(pairs), "regions")
     asking = stored(_unsettled(regions, groups), "asking")
     stars = groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
     groups = _groups(stored(stars.unionByName(_ask_groups(asking, regions, texts, words, percent)), "links"))

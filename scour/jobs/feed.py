@@ -7,7 +7,7 @@ on the map side).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import to_date_column
@@ -15,6 +15,7 @@ from ..functions.text import normalize_label
 from ..operators.sequence import number_within_groups, prior_running_max
 from ..operators.stats import approx_quantiles
 from ..operators.versions import latest_per_key, latest_record_versions
+from ..session import checkpoint
 from ..sources.tables import read_table
 from .permits import permits
 
@@ -134,3 +135,40 @@ def merge_status(target: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_status_into_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     target = latest_record_versions(permits(spark, data_dir), columns=["current_status"])
     return merge_status(target, status_updates(spark, data_dir))
+
+
+def status_counts_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records stood in each status at the end of every month.
+
+    A record is reduced to its last status of each month with an update, then
+    to the months in which its status changes.  Sums of these changes carry
+    the counts through months without updates, so no record is repeated for
+    every month that it lasts.
+    """
+    updates = read_table(spark, data_dir, "status_updates").where(F.col("record_id").isNotNull() & F.col("status").isNotNull())
+    # Redelivered copies are identical, so they do not alter a maximum.
+    last = F.max(F.struct("event_time", "update_id", normalize_label("status").alias("status")))
+    months = updates.groupBy("record_id", F.trunc(utc_day(F.col("event_time")), "month").alias("month")).agg(last["status"].alias("status"))
+    before = F.lag("status").over(Window.partitionBy("record_id").orderBy("month"))
+    moves = F.array(F.struct("status", F.lit(1).alias("change")), F.struct(F.col("before").alias("status"), F.lit(-1).alias("change")))
+    changes = checkpoint(
+        months.withColumn("before", before)
+        .select("month", F.inline(moves))
+        .where(F.col("status").isNotNull())
+        .groupBy("month", "status")
+        .agg(F.sum("change").alias("change"))
+    )
+    end = F.add_months(F.lit(changes.agg(F.max("month")).first()[0]).cast("date"), 1)
+    by_month = Window.partitionBy("status").orderBy("month")
+    counts = changes.select(
+        "month",
+        F.coalesce(F.lead("month").over(by_month), end).alias("until"),
+        "status",
+        F.sum("change").over(by_month).alias("records"),
+    )
+    covered = F.sequence("month", F.add_months("until", -1), F.expr("INTERVAL 1 MONTH"))
+    return (
+        counts.where(F.col("records") > 0)
+        .select(F.explode(covered).alias("month"), "status", "records")
+        .select(F.last_day("month").alias("month_end"), "status", "records")
+    )

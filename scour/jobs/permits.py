@@ -25,7 +25,7 @@ from ..plans.audit import CleaningAudit
 from ..plans.clean import CleanResult, clean_table, count_changes
 from ..rules import ACTIONS, RuleSet
 from ..session import checkpoint, scratch_path
-from ..sources.csv import read_csv, report_rows, write_csv, write_report
+from ..sources.csv import read_csv, report_rows, write_csv, write_report, write_report_file
 from ..sources.tables import read_table
 
 SHIPPED = "shipped"
@@ -142,6 +142,14 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(spark, f"{base}/report")
 
 
+def cleaning_report_file(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save the audit of the shipped cleaning as a readable JSON file at ``path``, and return the file's lines."""
+    path = path or scratch_path(spark, "report") + ".json"
+    write_report_file(spark, cleaned(spark, data_dir).audit, path)
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\n")).alias("at", "line"))
+    return lines.select((F.col("at") + 1).alias("line_no"), "line")
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the permit table as CSV and read it back with its own types."""
     table = permits(spark, data_dir)

@@ -9,8 +9,11 @@ from pyspark.sql import types as T
 from ..functions.text import normalize_label, strip_ws
 from ..operators.stats import value_counts_long
 from ..plans.clean import clean_table
+from ..plans.publish import publish_run, read_published
+from ..rules import RuleSet
 from ..session import checkpoint, scratch_path, stored
 from ..sources.csv import write_report
+from ..sources.tables import read_table
 from ..streaming.sinks import publish
 from .extracts import upsert_extracts_into_permits
 from .feed import merge_status, orphan_status_updates, status_updates
@@ -64,12 +67,58 @@ def merge_variants(table: DataFrame, columns: list[str]) -> DataFrame:
     return out
 
 
+def categorical_texts(table: DataFrame, rules: RuleSet) -> list[str]:
+    """The status and the text columns that ``rules`` fill by mode."""
+    filled = [c for c in rules.columns("fill_mode") if c != "current_status"]
+    return ["current_status", *[c for c in filled if isinstance(table.schema[c].dataType, T.StringType)]]
+
+
 def merge_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """One spelling per value in the status and in the text columns that the shipped rules fill by mode."""
     table = permits(spark, data_dir)
-    filled = rule_set(spark, data_dir).columns("fill_mode")
-    texts = [c for c in filled if c != "current_status" and isinstance(table.schema[c].dataType, T.StringType)]
-    return merge_variants(table, ["current_status", *texts])
+    return merge_variants(table, categorical_texts(table, rule_set(spark, data_dir)))
+
+
+def recover_ids(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Missing record ids taken from the feed, where it knows one free record for the permit number.
+
+    A record is free if no row of ``table`` has its id.  Only rows without an
+    id are joined; all others pass through unmoved.
+    """
+    number = strip_ws("permit_number")
+    lost = table.where(F.col("record_id").isNull())
+    taken = table.where(F.col("record_id").isNotNull())
+    candidates = (
+        updates.where(F.col("record_id").isNotNull())
+        .select(number.alias("__number"), "record_id")
+        .join(lost.select(number.alias("__number")).distinct(), on="__number", how="left_semi")
+        .join(taken.select("record_id").distinct(), on="record_id", how="left_anti")
+    )
+    found = (
+        candidates.groupBy("__number")
+        .agg(F.min("record_id").alias("__found"), F.max("record_id").alias("__last"))
+        .where(F.col("__found") == F.col("__last"))
+    )
+    recovered = lost.withColumn("__number", number).join(found, on="__number", how="left").withColumn("record_id", F.col("__found"))
+    return taken.unionByName(recovered.select(*table.columns))
+
+
+def recover_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recover_ids(permits(spark, data_dir), read_table(spark, data_dir, "status_updates"))
+
+
+def repair_and_clean(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The permit table repaired and then cleaned with the shipped rules, published in ``folder`` with its audit.
+
+    Record ids come back from the feed, values take one spelling, and
+    descriptions are filled from their codes, each step over all rows that the
+    step before left.  Cleaning then drops fewer rows and guesses fewer values.
+    """
+    folder, rules = folder or scratch_path(spark, "repaired"), rule_set(spark, data_dir)
+    table = stored(recover_record_ids(spark, data_dir), "recovered")
+    table = stored(merge_variants(table, categorical_texts(table, rules)), "spelled")
+    publish_run(clean_table(fill_from_codes(table, DESCRIBED), rules, materialize="checkpoint"), folder)
+    return read_published(spark, folder)[0]
 
 
 def match_orphan_updates(spark: SparkSession, data_dir: str) -> DataFrame:

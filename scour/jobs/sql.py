@@ -2,7 +2,7 @@
 
 Each constant computes the same rows as the job of the same purpose, over
 the tables registered as views under their own names (``permits``,
-``cleaning_rules``, ``status_updates``).  Tests compare the Spark jobs with
+``cleaning_rules``, ``status_updates``, ``branch_permits``).  Tests compare the Spark jobs with
 these queries; they are not used by the jobs themselves.
 """
 
@@ -342,7 +342,79 @@ SELECT {', '.join((f"coalesce({c}, {_FILLS[c]}) AS {c}" if c in _FILLS else c) f
 """
 
 # Query name -> reference SQL.
+def _stripped(column: str) -> str:
+    return f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+
+
+RECORDS_PER_STATUS_AT_MONTH_END = f"""
+WITH u AS (
+  SELECT DISTINCT update_id, record_id, event_time, lower({_stripped('status')}) AS status
+  FROM status_updates WHERE record_id IS NOT NULL AND status IS NOT NULL
+), months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(event_time)), date_trunc('month', max(event_time)), INTERVAL 1 MONTH)) AS month FROM u
+), standing AS (
+  SELECT month, record_id, arg_max(status, (event_time, update_id)) AS status
+  FROM months JOIN u ON event_time < month + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT last_day(CAST(month AS DATE)) AS month_end, status, count(*) AS records FROM standing GROUP BY ALL
+"""
+
+PERMITS_WITH_RECOVERED_IDS = f"""
+WITH candidates AS (
+  SELECT {_stripped('permit_number')} AS number, min(record_id) AS found FROM status_updates
+  WHERE record_id NOT IN (SELECT record_id FROM permits WHERE record_id IS NOT NULL)
+  GROUP BY number HAVING count(DISTINCT record_id) = 1
+)
+SELECT permits.* REPLACE (coalesce(record_id, found) AS record_id)
+FROM permits LEFT JOIN candidates ON number = {_stripped('permit_number')}
+"""
+
+CODES_WITH_SEVERAL_DESCRIPTIONS = f"""
+WITH tables AS (
+  SELECT true AS main, COLUMNS('permit_type|construction_type') FROM permits
+  UNION ALL BY NAME
+  SELECT false AS main, COLUMNS('permit_type|construction_type') FROM branch_permits
+), pairs AS (
+  {" UNION ALL ".join(
+      f"SELECT main, '{code}' AS code_column, {code} AS code, lower({_stripped(text)}) AS description FROM tables"
+      for code, text in [
+          ("permit_type", "permit_type_definition"),
+          ("existing_construction_type", "existing_construction_type_description"),
+          ("proposed_construction_type", "proposed_construction_type_description"),
+      ]
+  )}
+), uses AS (
+  SELECT code_column, code, description, count(*) FILTER (main) AS in_permits, count(*) FILTER (NOT main) AS in_branch_permits
+  FROM pairs WHERE code IS NOT NULL AND description <> '' GROUP BY ALL
+)
+SELECT * FROM uses QUALIFY count(*) OVER (PARTITION BY code_column, code) > 1
+"""
+
+# Compares every two records, so it suits small tables only.
+RECORDS_UNLIKE_THEIR_SURROUNDINGS = f"""
+WITH records AS (
+  SELECT record_id, min(nullif(lower({_stripped('neighborhoods_analysis_boundaries')}), '')) AS neighborhood,
+         min(location) FILTER (regexp_full_match(location, '\\(-?\\d+(\\.\\d+)?, -?\\d+(\\.\\d+)?\\)')) AS location
+  FROM permits WHERE record_id IS NOT NULL GROUP BY record_id
+), places AS (
+  SELECT record_id, neighborhood, radians(CAST(regexp_extract(location, '\\((.*),', 1) AS DOUBLE)) AS lat,
+         radians(CAST(regexp_extract(location, ', (.*)\\)', 1) AS DOUBLE)) AS lon
+  FROM records WHERE neighborhood IS NOT NULL AND location IS NOT NULL
+), near AS (
+  SELECT a.record_id, a.neighborhood, b.neighborhood AS other, count(*) AS n
+  FROM places a JOIN places b ON a.record_id <> b.record_id
+   AND 2 * 6371000 * asin(sqrt(pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))) <= 200
+  GROUP BY ALL
+), shares AS (SELECT *, CAST(sum(n) OVER (PARTITION BY record_id) AS BIGINT) AS records_around FROM near)
+SELECT record_id, neighborhood, other AS usual_neighborhood, records_around, n AS agreeing
+FROM shares WHERE records_around >= 10 AND n * 10 >= records_around * 9 AND other <> neighborhood
+"""
+
 ORACLES: dict[str, str] = {
+    "status_counts_at_month_end": RECORDS_PER_STATUS_AT_MONTH_END,
+    "recover_record_ids": PERMITS_WITH_RECOVERED_IDS,
+    "code_description_conflicts": CODES_WITH_SEVERAL_DESCRIPTIONS,
+    "neighborhood_disagreements": RECORDS_UNLIKE_THEIR_SURROUNDINGS,
     "dedupe_rows": DISTINCT_PERMIT_ROWS,
     "audit_duplicates": PERMIT_DUPLICATE_COUNTS,
     "duplicate_row_groups": REPEATED_PERMIT_ROWS,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,10 @@ class CleaningAudit:
         """One JSON record, non-ASCII text unescaped."""
         return json.dumps(self.summary(), ensure_ascii=False)
 
+    def to_readable_json(self) -> str:
+        """The summary as indented JSON, non-ASCII text unescaped, numbers without exponents."""
+        return _indented(self.summary())
+
     def summary_rows(self) -> list[tuple[str, str, str, str]]:
         return flatten_summary(self.summary())
 
@@ -161,6 +166,18 @@ def _json_value(v):
     return v
 
 
+def _indented(value, indent: str = "") -> str:
+    inner = indent + "    "
+    if value and isinstance(value, dict):
+        members = [f"{json.dumps(key, ensure_ascii=False)}: {_indented(v, inner)}" for key, v in value.items()]
+        return "{\n" + ",\n".join(inner + m for m in members) + f"\n{indent}}}"
+    if value and isinstance(value, list):
+        return "[\n" + ",\n".join(inner + _indented(v, inner) for v in value) + f"\n{indent}]"
+    if isinstance(value, float) and math.isfinite(value):
+        return format_value(value)
+    return json.dumps(str(value) if isinstance(value, float) else value, ensure_ascii=False)
+
+
 def _text(v) -> str:
     if isinstance(v, bool):
         return "true" if v else "false"

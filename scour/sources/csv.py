@@ -72,6 +72,16 @@ def write_report(spark: SparkSession, audit: CleaningAudit, path: str) -> None:
     spark.createDataFrame([(audit.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def write_report_file(spark: SparkSession, audit: CleaningAudit, path: str) -> None:
+    """Save the audit summary as one plain file of indented JSON, replacing an earlier report."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(audit.to_readable_json().encode()))
+    finally:
+        out.close()
+
+
 def read_report(spark: SparkSession, path: str) -> dict:
     """The summary saved by :func:`write_report` (one small record)."""
     rows = spark.read.text(path).collect()

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("permits", "cleaning_rules", "status_updates", "source_files")
+TABLES = ("permits", "cleaning_rules", "status_updates", "source_files", "branch_permits")
 
 
 def duck(data_dir):

@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 
 from scour import RuleSet, clean_table
+from scour.operators.nulls import Imputation
 from scour.operators.profile import preview_rows
 from scour.plans import publish
+from scour.plans.audit import CleaningAudit
 from scour.plans.clean import count_changes
 from scour.plans.deliveries import clean_delivery
-from scour.sources.csv import read_report, write_report
+from scour.sources.csv import read_report, write_report, write_report_file
 from tests.test_clean import boats, rules  # noqa: F401
 
 
@@ -92,3 +94,15 @@ def test_preview_shows_the_smallest_ids_in_order(spark):
     df = spark.createDataFrame([(None, "é"), (9, "b"), (2, None), (5, "ñ"), (7, "x")], "id int, name string").repartition(3)
     assert [tuple(r) for r in preview_rows(df, "id", 3).collect()] == [(2, None), (5, "ñ"), (7, "x")]
     assert [r.id for r in preview_rows(df, "id", 9).collect()] == [2, 5, 7, 9, None]
+
+
+def test_readable_report_replaces_the_last_one(spark, tmp_path):
+    path = str(tmp_path / "report.json")
+    fills = [Imputation("größe", "median", 1e17, 2), Imputation("farbe", "mode", "grün\n", 1)]
+    for audit in (CleaningAudit(columns_dropped=["a", "b"], imputations=fills), CleaningAudit(imputations=fills)):
+        write_report_file(spark, audit, path)
+        with open(path, encoding="utf-8") as file:
+            text = file.read()
+        assert json.loads(text) == audit.summary()
+        # The numbers aside, this is the layout of the standard library.
+        assert text.replace("100000000000000000.0", "1e+17") == json.dumps(audit.summary(), indent=4, ensure_ascii=False)

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from scour.jobs import feed, repairs
-from scour.jobs.permits import permits
+from scour.jobs.permits import clean_permits, permits
 from scour.operators.versions import latest_record_versions
+from scour.plans.publish import read_published
 
 
 def test_descriptions_come_from_their_code(spark):
@@ -59,3 +60,14 @@ def test_neighborhoods_are_found_on_held_out_records(spark, scale, request):
     assert all(r["true_neighborhood"] is None for r in rows if not r["held_out"])
     if scale == "odd_dir":  # the smaller table has too few records to measure on
         assert sum(r["predicted_neighborhood"] == r["true_neighborhood"] for r in held) >= 0.75 * len(held)
+
+
+def test_repairs_keep_every_record_that_cleaning_keeps(spark, odd_dir, tmp_path):
+    folder = str(tmp_path / "repaired")
+    repaired = repairs.repair_and_clean(spark, odd_dir, folder)
+    plain = clean_permits(spark, odd_dir)
+    assert repaired.columns == plain.columns
+    recovered = repairs.recover_record_ids(spark, odd_dir).where("record_id is not null")
+    ids = {r[0] for r in repaired.select("record_id").collect()}
+    assert ids == {r[0] for r in recovered.select("record_id").collect()} >= {r[0] for r in plain.select("record_id").collect()}
+    assert read_published(spark, folder)[1]["data_dimensions"]["final_rows"] == repaired.count()

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..rules import RuleError
 from .columns import drop_null_rows
-from .stats import DEFAULT_ACCURACY, exact_quantiles, modes
+from .stats import DEFAULT_ACCURACY, exact_medians, modes
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _INT_RANGES = {
@@ -134,19 +134,16 @@ def _check_numeric(df: DataFrame, columns: list[str]) -> None:
 def median_values(df: DataFrame, columns: list[str], exact: bool = False, accuracy: int = DEFAULT_ACCURACY) -> dict:
     """Median of each column as an observed value (NULL and NaN ignored); None for no values.
 
-    ``exact`` gives the value at rank ceil(n/2); otherwise the rank is within
-    n / accuracy of it, from one mergeable sketch per column in one job.
+    ``exact`` gives the value at rank ceil(n/2), from a few jobs however many
+    columns there are; otherwise the rank is within n / accuracy of it, from
+    one mergeable sketch per column in one job.
     """
     _check_numeric(df, columns)
     if not columns:
         return {}
     types = {f.name: f.dataType for f in df.schema.fields}
     if exact:
-        out = {}
-        for c in columns:
-            row = exact_quantiles(df.select(F.col(f"`{c}`").alias("v")), "v", [0.5]).collect()[0]
-            out[c] = row["q0"]
-        return {c: _as_type(v, types[c]) for c, v in out.items()}
+        return {c: _as_type(v, types[c]) for c, v in exact_medians(df, columns, accuracy).items()}
     aggs = []
     for i, c in enumerate(columns):
         ref = F.col(f"`{c}`")

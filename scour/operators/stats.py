@@ -10,6 +10,9 @@ gets.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,6 +117,82 @@ def exact_quantiles(
     return join_keys(result, pivot, groups, how="left")
 
 
+@dataclass
+class _Search:
+    """A median lies strictly between ``low`` and ``high`` (None: no bound yet)."""
+
+    low: object = None
+    high: object = None
+    upto_low: int = 0
+    below_high: int | None = None
+    share: float = 0.5
+    nearest: object = None
+
+    def probes(self, column: str, accuracy: int) -> Column:
+        """Values between the bounds near the ``share`` at which the median lies, from a sketch."""
+        value = F.col(column)
+        if self.low is not None:
+            value = F.when(F.col(column) > self.low, value)
+        if self.high is not None:
+            value = F.when(F.col(column) < self.high, value)
+        margin = 3.0 / accuracy
+        shares = [max(0.0, self.share - margin), self.share, min(1.0, self.share + margin)]
+        if not isinstance(self.nearest, Decimal):
+            return F.percentile_approx(value, shares, accuracy)
+        # Sketches hold doubles, which round long numbers but not their small distances from a value nearby.
+        return F.transform(F.percentile_approx(value - self.nearest, shares, accuracy), lambda distance: distance + self.nearest)
+
+    def narrow(self, n: int, counted: list[tuple[object, int, int]]) -> tuple[bool, object]:
+        """Whether one of the ascending (value, values below it, values up to it) is the median of ``n``, and which."""
+        rank = (n + 1) // 2
+        for value, below, upto in counted:
+            self.nearest = value
+            if upto < rank:
+                self.low, self.upto_low = value, upto
+            elif below < rank:
+                return True, value
+            else:
+                self.high, self.below_high = value, below
+                break
+        end = n if self.below_high is None else self.below_high
+        self.share = (rank - self.upto_low) / (end - self.upto_low)
+        return False, None
+
+
+def exact_medians(df: DataFrame, columns: list[str], accuracy: int = DEFAULT_ACCURACY) -> dict[str, object]:
+    """The value at rank ``ceil(n / 2)`` of each column, NULL and NaN ignored; None for a column without values.
+
+    All columns are searched together.  A round takes three values near each
+    median from a sketch and counts exactly what lies below them; the next one
+    looks only between the two that enclose the median.  Rounds are plain
+    aggregates, so nothing is stored, sorted or sent whole to one task, and a
+    round leaves less than a thousandth of the values to look at.
+    """
+    names = {f"m{i}": c for i, c in enumerate(columns)}
+    renamed = df.select(*[F.col(f"`{c}`").alias(m) for m, c in names.items()])
+    long = [m for m in names if isinstance(renamed.schema[m].dataType, T.LongType)]
+    renamed = renamed.withColumns({m: F.col(m).cast("decimal(20,0)") for m in long})
+    values = renamed.select(*[_numeric_value(renamed, m).alias(m) for m in names])
+    medians: dict[str, object] = dict.fromkeys(columns)
+    searches = {m: _Search() for m in names}
+    while searches:
+        near = values.agg(*[search.probes(m, accuracy).alias(m) for m, search in searches.items()]).first()
+        probes = {m: sorted(set(near[m])) for m in searches if near[m]}
+        below = [F.count_if(F.col(m) < p).alias(f"{m}_below{i}") for m, found in probes.items() for i, p in enumerate(found)]
+        upto = [F.count_if(F.col(m) <= p).alias(f"{m}_upto{i}") for m, found in probes.items() for i, p in enumerate(found)]
+        counts = values.agg(F.count("*"), *[F.count(m).alias(m) for m in probes], *below, *upto).first()
+        left = {}
+        for m, found in probes.items():
+            counted = [(p, counts[f"{m}_below{i}"], counts[f"{m}_upto{i}"]) for i, p in enumerate(found)]
+            done, median = searches[m].narrow(counts[m], counted)
+            if done:
+                medians[names[m]] = median
+            else:
+                left[m] = searches[m]
+        searches = left
+    return medians
+
+
 def value_pairs(df: DataFrame, columns: list[str], text_of=None) -> DataFrame:
     """Unpivot: one (column_name, value-as-text) row per listed column per input row."""
     from ..functions.text import value_text

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from scour.operators import components
 from scour.operators.components import connected_components, star_edges
 from scour.operators.sampling import sample_per_group
 from scour.operators.sequence import number_within_groups, prior_running_max
-from scour.operators.stats import exact_quantiles
+from scour.operators.stats import exact_medians, exact_quantiles
 from scour.operators.versions import latest_per_key, upsert_latest
 
 
@@ -126,3 +127,25 @@ def test_upsert_is_idempotent(spark):
     twice = upsert_latest(once, incoming, "k", ["seq"])
     assert sorted(map(tuple, once.collect())) == [(1, "new2"), (2, "keep"), (3, "ins")]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+@pytest.mark.parametrize("accuracy", [5, 10000])
+def test_medians_of_all_columns_match_sorting(spark, accuracy):
+    rng = random.Random(3)
+    columns = {
+        "whole": [rng.randrange(10**17, 10**18) for _ in range(2001)],
+        "few.values": [rng.choice([1, 1, 1, 2, 7]) for _ in range(2001)],
+        "skewed": [rng.choice([float("nan"), float("inf"), -0.5, None, rng.paretovariate(0.3)]) for _ in range(2001)],
+        "exact": [Decimal(rng.randrange(10**6)) / 100 for _ in range(2001)],
+        "one": [None] * 2000 + [5],
+        "none": [None] * 2001,
+    }
+    schema = "whole long, `few.values` int, skewed double, exact decimal(30,2), one short, none float"
+    table = spark.createDataFrame(list(zip(*columns.values())), schema)
+    expected = {}
+    for name, values in columns.items():
+        known = sorted(v for v in values if v is not None and v == v)
+        expected[name] = known[(len(known) + 1) // 2 - 1] if known else None
+    assert exact_medians(table, list(columns), accuracy) == expected
+    assert exact_medians(table.where("false"), list(columns)) == dict.fromkeys(columns)
+    assert exact_medians(table, []) == {}

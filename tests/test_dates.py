@@ -112,3 +112,14 @@ def test_custom_layouts_fall_back_layout_by_layout(spark):
     df = spark.createDataFrame([("30.01.2023",), ("2023.01.30",)], "s string")
     out = df.select(parse_date(F.col("s"), ["%d.%m.%Y"]).alias("d")).collect()
     assert [r["d"] for r in out] == [dt.date(2023, 1, 30), None]
+
+
+def test_many_columns_run_as_compiled_code(spark):
+    columns = [f"c{i}" for i in range(12)]
+    df = spark.createDataFrame([tuple(EXAMPLES[:12])], columns)
+    spark.conf.set("spark.sql.codegen.fallback", "false")  # code too long to compile is now an error
+    try:
+        layouts = df.repartition(2).select(F.explode(F.array(*[date_layout(c) for c in columns])).alias("k"))
+        assert {r["k"]: r["count"] for r in layouts.groupBy("k").count().collect()} == {i + 1: 1 for i in range(12)}
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")

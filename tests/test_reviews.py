@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from scour.functions.dates import date_readings, parse_date
 from scour.jobs import reviews
 from scour.session import scratch_path
+from scour.operators.places import counts_around, places_amid_another_kind
 
 PERMIT_DATES = ["filed_date", "approved_date", "issued_date", "completed_date"]
 
@@ -78,3 +79,12 @@ def test_rule_sets_compared_by_effect(spark):
         "needed": (["parse_date", "require"], []),
         "two_constants": (["fill_constant=early"], []),
     }
+
+
+def test_only_strays_are_compared_with_their_surroundings(spark):
+    spots = [(47.6 + i / 10_000, -121.8 + j / 10_000, "east" if (i, j) == (7, 9) else "west", 1) for i in range(20) for j in range(20)]
+    held = spark.createDataFrame(spots, "lat double, lon double, side string, n long")
+    found = places_amid_another_kind(held, "side", "n", 200.0, 90).collect()
+    assert [(r["lat"], r["lon"]) for r in found] == [spots[7 * 20 + 9][:2]]
+    every, one = counts_around(held, "side", "n", 200.0), counts_around(held, "side", "n", 200.0, spark.createDataFrame(found))
+    assert one.collect() and sorted(one.collect()) == sorted(every.join(spark.createDataFrame(found), on=["lat", "lon"]).collect())

@@ -159,9 +159,9 @@ def unify_records(records: DataFrame, columns: list[str], id_col: str = "file_id
     column); ``quarantine`` has the records whose field count differs from
     their header's.
     """
-    by_name = F.map_from_arrays(F.col("names"), F.col("fields"))
-    good = records.where("well_formed")
-    unified = good.select(id_col, "record_no", *[F.try_element_at(by_name, F.lit(c)).alias(c) for c in columns])
+    # The map is a column of its own, so that a record is split once and not for every column.
+    good = records.where("well_formed").select(id_col, "record_no", F.map_from_arrays("names", "fields").alias("__by_name"))
+    unified = good.select(id_col, "record_no", *[F.try_element_at("__by_name", F.lit(c)).alias(c) for c in columns])
     quarantine = records.where(~F.col("well_formed")).select(
         id_col,
         "record_no",

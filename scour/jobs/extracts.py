@@ -98,7 +98,9 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_records(recs: DataFrame) -> DataFrame:
     """(file_id, record_no, header, fields) with fields padded with NULL or cut to the header's width."""
-    fields = F.transform(F.sequence(F.lit(1), F.size("header")), lambda i: F.try_element_at(F.col("fields"), i))
+    # "fields" stands here once: Spark would split a record anew wherever it is named.
+    padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), F.size("header")))
+    fields = F.slice(padded, 1, F.size("header"))
     return recs.select("file_id", "record_no", "header", fields.alias("fields"))
 
 

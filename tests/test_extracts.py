@@ -1,9 +1,11 @@
 import csv
 import io
+import time
 
 import duckdb
 import pytest
 
+from scour.jobs.extracts import csv_records
 from scour.sources import extracts as ex
 
 # Made-up extract text for the test: quoted commas, doubled quotes, a quoted line
@@ -89,3 +91,20 @@ def test_file_summary_and_padded_records_match_python_csv(spark):
             want = [None if f == "" else f for f in rec][: len(header)]
             want += [None] * (len(header) - len(want))
             assert padded[(fid, i)] == want
+
+
+def _wide_file(spark, columns=1500, records=60):
+    lines = [",".join(f"c{i}" for i in range(columns)), *[",".join(str(r + i) for i in range(columns)) for r in range(records)]]
+    return spark.createDataFrame([(1, "\n".join(lines) + "\n")], "file_id long, content string")
+
+
+def test_wide_records_are_split_once_when_scanned(spark):
+    began = time.monotonic()
+    rows = csv_records(ex.parse_extracts(_wide_file(spark))).collect()
+    assert len(rows) == 60 and all(r["fields"] == [str(r["record_no"] - 1 + i) for i in range(1500)] for r in rows)
+    assert time.monotonic() - began < 15  # splitting a record for each of its columns takes minutes
+
+
+def test_short_and_long_records_get_the_width_of_the_header(spark):
+    files = spark.createDataFrame([(1, "a,b,c\n1\n1,2,3,4\n")], "file_id long, content string")
+    assert [r["fields"] for r in csv_records(ex.parse_extracts(files)).orderBy("record_no").collect()] == [["1", None, None], ["1", "2", "3"]]

@@ -1,4 +1,4 @@
-"""Records of CSV files, each file read by as many tasks as it has blocks.
+"""Records of CSV files, each file read by many tasks.
 
 A quoted field may hold line breaks, so whether a line begins a record depends
 on all quotes before it.  But a line can do only two things: leave a quoted
@@ -7,6 +7,9 @@ inside.  What the lines of a block do together is found in each block alone,
 and one row per block then tells every block how it begins.  Records of one line
 are complete at once; only the lines of longer ones are brought together.
 
+Blocks are short and dealt to tasks of about :data:`TASK_BYTES` each, so the
+memory of a task does not grow with the files.
+
 Records end with LF or CR LF.  A field that begins with a quote runs to the
 closing quote, with two quotes standing for one; other quotes are plain text.
 """
@@ -25,6 +28,11 @@ _OPEN_FIELD = f'(?:{_CLOSED_FIELD},)*+"(?:[^"]++|"")*+'
 OPENS = f"\\A{_OPEN_FIELD}\\z"
 STAYS_OPEN = f'\\A(?:[^"]++|"")*+(?:"[^,]*+,{_OPEN_FIELD})?\\z'
 
+#: Most lines in a block.
+BLOCK_LINES = 4096
+#: How much text a task gets on average.
+TASK_BYTES = 16 * 2**20
+
 
 def _begins_inside(rows: DataFrame, group: list[str], order: str) -> DataFrame:
     """``rows`` with whether each begins inside quotes, if its group begins outside (``b0``) and if inside (``b1``).
@@ -50,7 +58,7 @@ def _ends_inside(begins: str) -> Column:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the files under ``path``: file (its full path), block, record_no, raw_text.
+    """All records of the files under ``path``: file (its full path), block (its place in the file), record_no, raw_text.
 
     ``record_no`` counts the records of a file from 0, which is its header;
     blank lines are not records.  ``raw_text`` is without the line end.  A
@@ -58,10 +66,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("line"),
     )
+    part = F.floor(F.col("at") / BLOCK_LINES).alias("part")
+    lines = lines.select("file", F.struct("start", part).alias("block"), "at", "line")
     quoted = F.contains("line", F.lit('"'))
     marked = lines.withColumns(
         {
@@ -70,7 +80,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             "filled": ~F.col("line").isin("", "\r"),
         }
     )
-    placed = _begins_inside(marked, ["file", "block"], "at")
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).collect()[0][0] or 0
+    placed = _begins_inside(marked.repartition(size // TASK_BYTES + 1, "file", "block"), ["file", "block"], "at")
     # One row per block: how it ends and how many records begin in it, for both ways in which it can begin.
     ends = {name: F.max_by(_ends_inside(b), "at").alias(name) for name, b in (("opens", "b0"), ("stays", "b1"))}
     counts = [F.count_if(~F.col(b) & F.col("filled")).alias(f"records{b}") for b in ("b0", "b1")]

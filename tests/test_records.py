@@ -84,3 +84,11 @@ def test_what_lines_do_to_quotes(spark, lines):
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="absent"):
         records.read_records(spark, str(tmp_path / "absent"))
+
+
+def test_blocks_of_a_long_file_are_short(spark, tmp_path):
+    lines = [f'{i},"two\nlines"' if i % 1000 == 0 else f"{i},one" for i in range(20_000)]
+    (tmp_path / "long.csv").write_text("\n".join(lines), encoding="utf-8")
+    found = records.read_records(spark, str(tmp_path)).cache()
+    assert found.groupBy("file", "block").count().agg(F.max("count")).collect()[0][0] <= 5000
+    assert [r.raw_text for r in found.orderBy("record_no").collect()] == lines

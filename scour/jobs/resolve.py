@@ -25,14 +25,14 @@ KEYS = ["record_id", "column_name", "raw_value"]
 
 
 def dated_texts(table: DataFrame, columns: list[str]) -> DataFrame:
-    """The distinct date texts of each record and column, with all dates that each can mean."""
+    """The distinct texts of each record and column, with all dates that each can mean (none if it is no date)."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
     texts = table.where(F.col("record_id").isNotNull()).select("record_id", F.inline(pairs)).where(F.col("raw_value").isNotNull())
-    return texts.distinct().withColumn("dates", F.array_distinct(date_readings("raw_value"))).where(F.size("dates") > 0)
+    return texts.distinct().withColumn("dates", F.array_distinct(date_readings("raw_value")))
 
 
 def _traits(columns: list[str], hidden: Column) -> Column:
-    """What speaks for or against reading a text as ``date``: (trait, value, width) structs.
+    """What speaks for or against reading a text as ``date``: (trait, value) structs, NULL where a trait is unknown.
 
     A trait is the distance to another dated step, in ranges that double in
     width, or whether the month comes first.  ``hidden`` names steps not to use.
@@ -42,11 +42,11 @@ def _traits(columns: list[str], hidden: Column) -> Column:
         days = F.datediff(c, "date")
         size = F.floor(F.log2(F.abs(days) + 1))
         usable = F.col(c).isNotNull() & (F.col("column_name") != c) & ~F.array_contains(hidden, c)
-        found.append(F.when(usable, F.struct(F.lit(c).alias("trait"), (F.signum(days) * size).cast("int").alias("value"), F.pow(F.lit(2.0), size).alias("width"))))
+        found.append(F.when(usable, F.struct(F.lit(c).alias("trait"), (F.signum(days) * size).cast("int").alias("value"))))
     first = F.regexp_extract("raw_value", r"\A([0-9]{1,2})/", 1)
     month_first = (first.try_cast("int") == F.month("date")).cast("int")
-    found.append(F.when(first != "", F.struct(F.lit("month_first").alias("trait"), month_first.alias("value"), F.lit(1.0).alias("width"))))
-    return F.array_compact(F.array(*found))
+    found.append(F.when(first != "", F.struct(F.lit("month_first").alias("trait"), month_first.alias("value"))))
+    return F.array(*found)
 
 
 def choose_dates(table: DataFrame, columns: list[str], hidden: Column) -> DataFrame:
@@ -57,26 +57,26 @@ def choose_dates(table: DataFrame, columns: list[str], hidden: Column) -> DataFr
     cleaning reads is kept.
     """
     steps = [c for c in dict.fromkeys([*columns, *STEPS]) if c in table.columns]
-    texts = checkpoint(dated_texts(table, steps))
+    # Filtered only once stored: Spark would otherwise read every text a second time for the filter.
+    texts = checkpoint(dated_texts(table, steps)).where(F.size("dates") > 0)
     certain = F.when(F.size("dates") == 1, F.col("dates")[0])
     known = texts.groupBy("record_id").agg(*[F.min(F.when(F.col("column_name") == c, certain)).alias(c) for c in steps])
-    readings = (
-        texts.where(F.col("column_name").isin(columns))
-        .join(known, on="record_id")
-        .select("*", (F.size("dates") > 1).alias("ambiguous"), F.posexplode("dates").alias("place", "date"))
-        .select(*KEYS, "ambiguous", "place", "date", _traits(steps, hidden).alias("traits"))
-    )
-    readings = checkpoint(readings)
+
+    def traits(found: DataFrame) -> DataFrame:
+        """One row per trait of each date that the texts ``found`` can mean."""
+        dated = found.where(F.col("column_name").isin(columns)).join(known, on="record_id")
+        return dated.select("*", F.posexplode("dates").alias("place", "date")).select(*KEYS, "place", "date", F.inline(_traits(steps, hidden)))
+
     kinds = ["column_name", "trait"]
-    seen = readings.where(~F.col("ambiguous")).select("column_name", F.inline("traits"))
+    seen = traits(texts.where(F.size("dates") == 1)).where(F.col("trait").isNotNull())
     counts = seen.groupBy(*kinds, "value").agg(F.count("*").alias("n"))
     totals = counts.groupBy(*kinds).agg(F.sum("n").alias("total"))
     odds = stored(counts.join(totals, on=kinds), "date-odds")
     # A value never seen before counts as half an occurrence; a trait never seen at all says nothing.
-    weight = F.log(F.coalesce("n", F.lit(0.5)) / F.col("width"))
+    width = F.when(F.col("trait") == "month_first", 1.0).otherwise(F.pow(F.lit(2.0), F.abs("value")))
+    weight = F.log(F.coalesce("n", F.lit(0.5)) / width)
     scored = (
-        readings.where("ambiguous")
-        .select(*KEYS, "place", "date", F.inline_outer("traits"))
+        traits(texts.where(F.size("dates") > 1))
         .join(odds.drop("total"), on=[*kinds, "value"], how="left")
         .groupBy(*KEYS, "place", "date")
         .agg(F.coalesce(F.sum(F.when(F.col("trait").isNotNull(), weight)), F.lit(0.0)).alias("score"))

@@ -49,3 +49,9 @@ def test_held_out_dates_are_close_to_the_creation_date(spark):
     assert rows and all(r["held_out"] for r in rows)
     right = sum(0 <= (r["check_date"] - r["chosen_date"]).days <= 3 for r in rows)
     assert right >= 0.93 * len(rows)
+
+
+def test_texts_are_not_read_for_a_filter_too(spark):
+    table = spark.range(3).selectExpr("id record_id", "string(id) filed_date", "string(id) approved_date")
+    plan = resolve.dated_texts(table, COLUMNS)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Filter" in line and "transform" in line]

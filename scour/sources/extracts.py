@@ -73,8 +73,9 @@ def parse_extracts(
         *carried,
         split_fields(F.try_element_at("__recs", F.lit(1))).alias("header"),
         F.filter(F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0))), lambda r: r != "").alias("__body"),
-    ).where(F.col("header").isNotNull())
-    rows = body.select(id_col, *carried, "header", F.posexplode("__body").alias("__pos", "raw_text"))
+    )
+    # Files without records are left out only here: a filter on the files would split every text a second time.
+    rows = body.select(id_col, *carried, "header", F.posexplode_outer("__body").alias("__pos", "raw_text")).where(F.col("raw_text").isNotNull())
     return rows.select(
         id_col,
         *carried,

@@ -93,14 +93,16 @@ def clean_extracts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         unified, bad = unify_extracts(batch, schema.fieldNames())
-        typed = convert_types(unified, schema).drop("file_id", "record_no")
-        result = clean_delivery(typed, rules, state, batch_id)
+        # One file may hold most records, so they are dealt out anew; several steps then read them.
+        dealt = unified.repartition("file_id", "record_no")
+        typed = convert_types(dealt, schema).drop("file_id", "record_no").persist()
         try:
+            result = clean_delivery(typed, rules, state, batch_id, materialize="checkpoint")
             append_batch(result.table, output, batch_id)
             append_batch(result.quarantine, f"{quarantine}/rejected", batch_id)
             append_batch(bad, f"{quarantine}/malformed", batch_id)
         finally:
-            result.release()
+            typed.unpersist()
             batch.unpersist()
 
     return (

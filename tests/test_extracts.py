@@ -108,3 +108,9 @@ def test_wide_records_are_split_once_when_scanned(spark):
 def test_short_and_long_records_get_the_width_of_the_header(spark):
     files = spark.createDataFrame([(1, "a,b,c\n1\n1,2,3,4\n")], "file_id long, content string")
     assert [r["fields"] for r in csv_records(ex.parse_extracts(files)).orderBy("record_no").collect()] == [["1", None, None], ["1", "2", "3"]]
+
+
+def test_files_are_not_split_for_a_filter_too(spark):
+    files = spark.range(3).selectExpr("id file_id", "concat('a,b\n', id) content")
+    plan = ex.parse_extracts(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Filter" in line and "regexp_extract_all" in line]

@@ -92,3 +92,14 @@ def test_blocks_of_a_long_file_are_short(spark, tmp_path):
     found = records.read_records(spark, str(tmp_path)).cache()
     assert found.groupBy("file", "block").count().agg(F.max("count")).collect()[0][0] <= 5000
     assert [r.raw_text for r in found.orderBy("record_no").collect()] == lines
+
+
+def test_a_larger_file_is_read_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "BLOCK_LINES", 100)
+    monkeypatch.setattr(records, "TASK_BYTES", 2**13)
+    lines = [f"{i},one" for i in range(40_000)]
+    (tmp_path / "long.csv").write_text("\n".join(lines), encoding="utf-8")
+    found = records.read_records(spark, str(tmp_path))
+    tasks = found.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert tasks[0] == len(lines)
+    assert tasks[1] <= len(lines) / 16
